@@ -61,3 +61,25 @@ def read_by_suffix(
 def read_weather(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Load the daily weather grid from Parquet or CSV into one typed table."""
     return read_by_suffix(spark, path, WEATHER_DAILY_SCHEMA, fmt)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hp) and fs.getFileStatus(hp).isDirectory()
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """Read table ``name`` of ``folder`` as a file stream, one file per micro-batch.
+
+    A table stored as a folder of part files is streamed as that folder; a
+    table stored as one file is streamed from its parent folder, filtered to
+    that file name. The schema is taken from the table once, up front.
+    """
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
