@@ -3,32 +3,33 @@
 The current-reports table is kept as numbered versions. Each batch (one UTC
 day of ``submitted_at``) merges into the latest version with a single
 ``max_by`` aggregate and writes the next version; a commit table records
-which day produced which version. A restart reads the commit table, skips
+which day produced which version (one small file per batch, written after
+the version). A restart reads the commit records, skips
 days already applied and continues from the last committed version, so a
 batch is never applied twice and a half-written version is never read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewake.functions.time import utc_date
-from tidewake.sources.files import exists
+from tidewake.sources.files import exists, read_texts, write_text
 from tidewake.sources.reports import latest_reports, normalize_columns, parse_measures, require_columns
 from tidewake.sources.tables import read_table
 from tidewake.workspace import run_dir
 
-COMMIT_SCHEMA = "seq INT, batch_day DATE, version STRING"
-
-
-def _commits(spark: SparkSession, path: str) -> list:
-    """Committed batches in order (one row per applied day, so a small table)."""
-    if not exists(spark, path):
-        return []
-    return sorted(spark.read.schema(COMMIT_SCHEMA).parquet(path).collect(), key=lambda r: r["seq"])
+def _commits(spark: SparkSession, path: str) -> list[dict]:
+    """Committed batches in order: one small record per applied day."""
+    rows = []
+    for line in read_texts(spark, path):
+        seq, day, version = line.split(",")
+        rows.append({"seq": int(seq), "batch_day": dt.date.fromisoformat(day), "version": version})
+    return sorted(rows, key=lambda r: r["seq"])
 
 
 def merge_reports(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -56,6 +57,7 @@ def incremental_merge(spark: SparkSession, reports: DataFrame, out: str, max_bat
     version = done[-1]["version"] if done else None
     seq = len(done)
     cols = [c for c in staged.columns if c != "_day"]
+    target_schema = staged.select(*cols).schema
     applied_now = 0
     for day in days:
         if day in applied:
@@ -63,16 +65,14 @@ def incremental_merge(spark: SparkSession, reports: DataFrame, out: str, max_bat
         if max_batches is not None and applied_now >= max_batches:
             break
         batch = staged.where(F.col("_day") == F.lit(day)).select(*cols)
-        current = spark.read.parquet(f"{out}/versions/{version}") if version else None
+        current = spark.read.schema(target_schema).parquet(f"{out}/versions/{version}") if version else None
         new_version = f"v{seq:05d}-{uuid.uuid4().hex[:8]}"
         merge_reports(current, batch).write.parquet(f"{out}/versions/{new_version}")
-        spark.createDataFrame([(seq, day, new_version)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            commits_path
-        )
+        write_text(spark, f"{commits_path}/{seq:05d}", f"{seq},{day.isoformat()},{new_version}")
         version, seq, applied_now = new_version, seq + 1, applied_now + 1
     if version is None:
         return staged.limit(0).select(*cols)
-    return spark.read.parquet(f"{out}/versions/{version}")
+    return spark.read.schema(target_schema).parquet(f"{out}/versions/{version}")
 
 
 def incremental_report_merge(spark: SparkSession, tables: str) -> DataFrame:
