@@ -174,6 +174,10 @@ def _split_header(line: str) -> list[str]:
     return next(csv.reader([line]))
 
 
+#: Stands in for a quoted empty field while reading, so it stays distinct from an empty (null) one.
+_QUOTED_EMPTY = "\u0000empty\u0000"
+
+
 def read_reports_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read report CSV files whose headers differ in case, padding and order.
 
@@ -181,8 +185,9 @@ def read_reports_csv(spark: SparkSession, path: str) -> DataFrame:
     whose columns are named from that header, then normalized. Groups are
     combined by name, so a column is never matched by position across files;
     a column missing from a file is NULL. Known report columns get their stored
-    types; measures stay text for ``parse_measures``. Only header lines are read
-    on the driver.
+    types; measures stay text for ``parse_measures``. An empty unquoted field is
+    NULL and a quoted empty field (``""``) is empty text. Only header lines are
+    read on the driver.
     """
     files = _list_csv_files(spark, path)
     if not files:
@@ -203,9 +208,15 @@ def read_reports_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("quote", '"')
             .option("escape", '"')
             .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("emptyValue", _QUOTED_EMPTY)
             .schema(raw_schema)
             .csv(group_files)
         )
+        df = df.select(
+            [F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in df.columns]
+        )
         df = normalize_columns(df.toDF(*header))
         frames.append(df)
         for c in df.columns:
