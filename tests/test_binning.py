@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tidewake.operators.binning import BinSpec, apply_bins, merge_edges, quantile_cuts_from_edges
 from tidewake.operators.mdlp import mdl_accepts, mdlp_cuts
@@ -69,7 +68,7 @@ def test_merge_edges_and_cuts():
 
 def test_bin_codes_at_cuts(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (None,)], "x DOUBLE")
-    m = apply_bins(df, [BinSpec("x", "mdlp", 2.0, (2.0,))]).withColumn("q", F.lit(0))
+    m = apply_bins(df, [BinSpec("x", "mdlp", 2.0, (2.0,))])
     q = apply_bins(df, [BinSpec("x", "quantile", None, (2.0,))])
     assert [r["x_bin"] for r in m.orderBy("x").collect()] == [0, 0, 0, 1]  # null filled with 2.0
     assert [r["x_bin"] for r in q.orderBy("x").collect()] == [None, 0, 1, 1]

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewake.sources.reports import latest_reports, normalize_columns, parse_measures, require_columns
 
@@ -63,3 +62,16 @@ def test_plans_stay_in_the_jvm(spark, tiny):
 
     plan = voyage_eeoi(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_partitioned_features_prune_on_year(spark, tiny):
+    from tidewake.plans.features import materialize_features, write_features_partitioned
+
+    back = write_features_partitioned(spark, tiny)
+    one_year = back.where("report_year = 2024")
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(report_year" in plan and "= 2024" in plan
+    feats = materialize_features(spark, tiny)
+    assert one_year.count() == feats.where("report_year = 2024").count() > 0
+    cols = ["report_id", "imo", "voyage_id", "report_year", "ship_type", "vdate", "eeoi"]
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, feats.select(*cols).collect()))

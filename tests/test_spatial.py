@@ -1,7 +1,6 @@
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tidewake.functions.geo import EARTH_RADIUS_KM, haversine_km
 from tidewake.operators.spatial import nearest, nearest_within

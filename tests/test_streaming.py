@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from tidewake.operators.rollup import voyage_day_rollup
 from tidewake.streaming.jobs import stream_voyage_day_rollup_into
