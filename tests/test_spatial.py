@@ -66,3 +66,31 @@ def test_plan_has_no_nested_loop(spark):
     right = spark.createDataFrame([(2, 55.1, 10.0)], "rid INT, lat DOUBLE, lon DOUBLE")
     plan = nearest_within(left, right, ["lid"], ["rid"], ["rid"], 20.0)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_space_time_nearest_matches_brute_force(spark):
+    rng = np.random.default_rng(21)
+    t0 = dt.datetime(2024, 1, 1)
+    n_left, n_right = 150, 400
+    llat, llon = rng.uniform(55, 55.6, n_left), rng.uniform(10, 10.6, n_left)
+    lt = rng.integers(0, 48 * 60, n_left)
+    rlat, rlon = np.round(rng.uniform(55, 55.6, n_right), 1), np.round(rng.uniform(10, 10.6, n_right), 1)
+    rt = rng.integers(0, 48, n_right) * 60
+    left = spark.createDataFrame(
+        [(i, float(a), float(b), t0 + dt.timedelta(minutes=int(m))) for i, (a, b, m) in enumerate(zip(llat, llon, lt))],
+        "lid INT, lat DOUBLE, lon DOUBLE, ts TIMESTAMP")
+    right = spark.createDataFrame(
+        [(float(a), float(b), t0 + dt.timedelta(minutes=int(m)), j) for j, (a, b, m) in enumerate(zip(rlat, rlon, rt))],
+        "lat DOUBLE, lon DOUBLE, valid_time TIMESTAMP, rid INT")
+    got = {r["lid"]: (r["m"]["rid"] if r["m"] else None) for r in nearest_within(
+        left, right, ["lid"], ["valid_time", "lat", "lon", "rid"], ["valid_time", "lat", "lon", "rid"], 20.0,
+        time=("ts", "valid_time", 60.0), keep_unmatched=True).collect()}
+    d = _hav(llat[:, None], llon[:, None], rlat[None, :], rlon[None, :])
+    gap = np.abs(lt[:, None] - rt[None, :]).astype(float)
+    for i in range(n_left):
+        ok = np.flatnonzero((d[i] <= 20.0) & (gap[i] <= 60.0))
+        if not len(ok):
+            assert got[i] is None
+            continue
+        best = min(ok, key=lambda j: (d[i, j], gap[i, j], rt[j], rlat[j], rlon[j], j))
+        assert got[i] == best

@@ -43,10 +43,8 @@ def nearest_port_per_voyage_day(spark: SparkSession, tables: str) -> DataFrame:
 def port_visits_within_radius(spark: SparkSession, tables: str, max_km: float = MAX_KM) -> DataFrame:
     """Nearest port within ``max_km`` (inclusive) of every voyage-day, or nulls."""
     days = voyage_day_rollup(read_table(spark, tables, "ais_positions"))
-    hit = nearest_within(days, _ports(spark, tables), DAY_KEYS, ["port_id"], ["port_id"], max_km)
-    return days.select(*DAY_KEYS).join(hit, DAY_KEYS, "left").select(
-        *DAY_KEYS, F.col("m.port_id").alias("port_id"), "distance_km"
-    )
+    hit = nearest_within(days, _ports(spark, tables), DAY_KEYS, ["port_id"], ["port_id"], max_km, keep_unmatched=True)
+    return hit.select(*DAY_KEYS, F.col("m.port_id").alias("port_id"), "distance_km")
 
 
 def ping_weather_nearest(
@@ -59,9 +57,9 @@ def ping_weather_nearest(
     weather = read_table(spark, tables, "weather_hourly")
     hit = nearest_within(
         pings, weather, ["ping_id"], WEATHER_COLS, WEATHER_ORDER, max_km,
-        time=("timestamp", "valid_time", max_minutes),
+        time=("timestamp", "valid_time", max_minutes), keep_unmatched=True,
     )
-    return pings.select("ping_id").join(hit, ["ping_id"], "left").select(
+    return hit.select(
         "ping_id",
         F.col("m.valid_time").alias("valid_time"),
         F.col("m.wind_speed_m_s").alias("wind_speed_m_s"),
@@ -83,7 +81,7 @@ def enrich_voyage_days_spatiotemporal(spark: SparkSession, tables: str) -> DataF
     )
     wx = nearest_within(
         days, read_table(spark, tables, "weather_hourly"), DAY_KEYS, WEATHER_COLS, WEATHER_ORDER,
-        MAX_KM, time=("t", "valid_time", MAX_MINUTES),
+        MAX_KM, time=("t", "valid_time", MAX_MINUTES), keep_unmatched=True,
     ).select(
         *DAY_KEYS,
         F.col("m.wind_speed_m_s").alias("wind_speed_m_s"),
