@@ -14,7 +14,12 @@ def _split_by_arrival(spark, src, name, out, parts=4):
 
 
 def _rows(df):
-    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+    def norm(v):
+        if isinstance(v, float):
+            return "nan" if v != v else round(v, 9)
+        return v
+
+    return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
 
 
 def test_stream_rollup_equals_batch_and_restart_adds_nothing(spark, tiny, scratch):
@@ -35,3 +40,20 @@ def test_incremental_merge_resumes_to_latest(spark, tiny, scratch):
     assert _rows(incremental_merge(spark, reports, scratch)) == final
     parsed, _ = parse_measures(normalize_columns(reports))
     assert final == _rows(latest_reports(parsed)) and partial <= len(final)
+
+
+def test_stream_dedupe_equals_batch(spark, tiny, scratch):
+    from tidewake.operators.ingest import first_arrivals, with_arrival_order
+    from tidewake.operators.quality import distinct_pings
+    from tidewake.streaming.jobs import first_seen_stream_into
+
+    tables = os.path.join(scratch, "tables")
+    _split_by_arrival(spark, tiny, "ingest_events", tables)
+    _split_by_arrival(spark, tiny, "ais_positions", tables)
+    out = os.path.join(scratch, "ev")
+    for _ in range(2):
+        ev = first_seen_stream_into(spark, tables, "ingest_events", "request_id", ["received_at"], out)
+    batch = first_arrivals(with_arrival_order(spark.read.parquet(f"{tiny}/ingest_events.parquet"))).select("request_id", "received_at", "body")
+    assert _rows(ev.select("request_id", "received_at", "body")) == _rows(batch)
+    pings = first_seen_stream_into(spark, tables, "ais_positions", "ping_id", ["received_at"], os.path.join(scratch, "pg"))
+    assert _rows(pings) == _rows(distinct_pings(spark.read.parquet(f"{tiny}/ais_positions.parquet")))

@@ -157,3 +157,53 @@ def ingest_encrypted_events(spark: SparkSession, tables: str) -> DataFrame:
     keys_path = ingest.create_key_table(spark, f"{out}/keys")
     ingest_encrypted_events_into(spark, tables, out, keys_path)
     return ingest_encrypted_events_into(spark, tables, out, keys_path)
+
+
+# ---------------------------------------------------------------------------
+# Deduplication
+
+
+class FirstSeenSink:
+    """foreachBatch sink keeping the first arrival of each key, across all micro-batches.
+
+    Within a batch the earliest row per key wins (``order`` columns, then file
+    order); rows whose key is already in the output are skipped. Each append is
+    one atomic file commit, so a replayed batch finds its keys present and
+    adds nothing. The stream reads the table in arrival order, so the first
+    batch that holds a key holds its first arrival.
+    """
+
+    def __init__(self, path: str, key: str, order: list[str]):
+        self.path, self.key, self.order = path, key, order
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        b = batch.withColumn("_seq", F.monotonically_increasing_id())
+        cols = [c for c in batch.columns if c != self.key]
+        best = b.groupBy(self.key).agg(
+            F.min_by(F.struct(*cols), F.struct(*self.order, "_seq")).alias("r")
+        ).select(self.key, *[F.col(f"r.{c}").alias(c) for c in cols])
+        seen = ingest.existing_table(spark, self.path, batch.schema)
+        if seen is not None:
+            best = best.join(seen.select(self.key), self.key, "left_anti")
+        best.select(*batch.columns).write.mode("append").parquet(self.path)
+
+
+def first_seen_stream_into(spark: SparkSession, tables: str, name: str, key: str, order: list[str], out: str) -> DataFrame:
+    """Stream table ``name`` through a first-seen dedupe on ``key`` into ``out``; return the result."""
+    stream = stream_table(spark, tables, name)
+    run_available(stream, f"{out}/checkpoint", FirstSeenSink(f"{out}/rows", key, order), "append")
+    return spark.read.schema(stream.schema).parquet(f"{out}/rows")
+
+
+def dedupe_events_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each request id once at its first arrival, computed over the events read as a stream."""
+    out = run_dir(spark, "dedupe_events_stream")
+    rows = first_seen_stream_into(spark, tables, "ingest_events", "request_id", ["received_at"], out)
+    return rows.select("request_id", "received_at", "body")
+
+
+def dedupe_pings_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each ping id once, computed over the position table read as a stream."""
+    out = run_dir(spark, "dedupe_pings_stream")
+    return first_seen_stream_into(spark, tables, "ais_positions", "ping_id", ["received_at"], out)
