@@ -22,9 +22,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewake.operators.lineage import cut_lineage
+
 
 def lerp(a: float, b: float, t: float) -> float:
     """numpy's linear interpolation between neighbouring order statistics."""
@@ -150,7 +152,7 @@ def order_statistics(
                         t.value = row["mn"]
                     break
                 acc += row["cnt"]
-            else:  # pragma: no cover - counts always cover the rank
+            else:
                 raise RuntimeError(f"rank {t.rank} of {t.feature} not found")
     else:
         raise RuntimeError("exact quantile search did not converge")
@@ -199,3 +201,100 @@ def approx_quantiles(
         ]
     r = df.agg(*aggs).first()
     return {c: (r[f"n{i}"], r[f"q{i}"]) for i, c in enumerate(cols)}
+
+
+def grouped_exact_quantiles(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    qs: dict[str, float],
+    buckets: int = 256,
+    max_final: int = 10_000,
+    max_passes: int = 200,
+    direct_max_rows: int = 1_000_000,
+) -> DataFrame:
+    """Exact, numpy-interpolated quantiles of ``value`` per group, for groups of any size.
+
+    Spark's ``percentile`` merges a whole group's distinct values in one task,
+    which fails for a group of hundreds of millions of rows. Here every group's
+    target ranks are narrowed by histograms, as in ``exact_quantiles``, but
+    the targets themselves are a DataFrame: each pass joins the values with the
+    open targets of their group, counts per (group, rank, bucket) and keeps the
+    bucket holding each rank. Nothing but a count of open targets reaches the
+    driver. Returns ``keys`` plus one column per entry of ``qs`` (null for a
+    group without values).
+
+    When a count shows that no group exceeds ``direct_max_rows`` values, every
+    group fits one task and Spark's single-pass ``percentile`` is used instead.
+    """
+    base = cut_lineage(
+        df.select(*keys, _valid(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
+    )
+    stats = cut_lineage(base.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx")
+    ))
+    largest = stats.agg(F.max("_n")).first()[0] or 0
+    if largest <= direct_max_rows:
+        return base.groupBy(*keys).agg(
+            *[F.percentile(F.col("_v"), F.lit(float(q))).alias(name) for name, q in qs.items()]
+        )
+    ranks = []
+    for q in qs.values():
+        pos = (F.col("_n") - 1) * F.lit(float(q))
+        lo = F.floor(pos).cast("long")
+        ranks += [lo, F.least(lo + 1, F.col("_n") - 1)]
+    targets = stats.select(*keys, "_n", "_mn", "_mx", F.explode(F.array_distinct(F.array(*ranks))).alias("_rank"))
+    targets = targets.select(
+        *keys, "_rank",
+        F.col("_mn").alias("_lo"), F.col("_mx").alias("_hi"), F.lit(0).cast("long").alias("_below"),
+        F.col("_n").alias("_cnt"),
+        F.when(F.col("_rank") == 0, F.col("_mn"))
+        .when(F.col("_rank") == F.col("_n") - 1, F.col("_mx"))
+        .when(F.col("_mn") == F.col("_mx"), F.col("_mn"))
+        .alias("_val"),
+    )
+    targets = cut_lineage(targets)
+    for _ in range(max_passes):
+        open_t = targets.where(F.col("_val").isNull())
+        if open_t.isEmpty():
+            break
+        v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+        raw = F.floor((v * 0.5 - lo * 0.5) / (hi * 0.5 - lo * 0.5) * F.lit(float(buckets)))
+        k = F.when(F.col("_cnt") <= max_final, v).otherwise(
+            F.least(F.greatest(raw, F.lit(0.0)), F.lit(float(buckets - 1)))
+        )
+        hist = (
+            base.join(open_t.select(*keys, "_rank", "_lo", "_hi", "_cnt"), keys)
+            .where((v >= lo) & (v <= hi))
+            .groupBy(*keys, "_rank", k.alias("_k"))
+            .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmn"), F.max("_v").alias("_bmx"))
+        )
+        w = Window.partitionBy(*keys, "_rank").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+        located = (
+            hist.join(open_t.select(*keys, "_rank", "_below"), [*keys, "_rank"])
+            .withColumn("_before", F.col("_below") + F.coalesce(F.sum("_c").over(w), F.lit(0)))
+            .where((F.col("_before") <= F.col("_rank")) & (F.col("_rank") < F.col("_before") + F.col("_c")))
+            .select(
+                *keys, "_rank", F.col("_bmn").alias("_lo"), F.col("_bmx").alias("_hi"),
+                F.col("_before").alias("_below"), F.col("_c").alias("_cnt"),
+                F.when(F.col("_bmn") == F.col("_bmx"), F.col("_bmn")).alias("_val"),
+            )
+        )
+        targets = cut_lineage(targets.where(F.col("_val").isNotNull()).unionByName(located))
+    else:
+        raise RuntimeError("grouped exact quantile search did not converge")
+
+    found = targets.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("_rank", "_val"))).alias("_m")
+    )
+    out = stats.select(*keys, "_n").join(found, keys, "left")
+    cols = []
+    for name, q in qs.items():
+        pos = (F.col("_n") - 1) * F.lit(float(q))
+        r_lo = F.floor(pos).cast("long")
+        t = pos - r_lo
+        a = F.element_at(F.col("_m"), r_lo)
+        b = F.element_at(F.col("_m"), F.least(r_lo + 1, F.col("_n") - 1))
+        diff = b - a
+        cols.append(F.when(t >= 0.5, b - diff * (1 - t)).otherwise(a + diff * t).alias(name))
+    return out.select(*keys, *cols)
