@@ -227,17 +227,16 @@ def grouped_exact_quantiles(
     When a count shows that no group exceeds ``direct_max_rows`` values, every
     group fits one task and Spark's single-pass ``percentile`` is used instead.
     """
-    base = cut_lineage(
-        df.select(*keys, _valid(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
-    )
-    stats = cut_lineage(base.groupBy(*keys).agg(
+    values = df.select(*keys, _valid(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
+    stats = cut_lineage(values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx")
     ))
     largest = stats.agg(F.max("_n")).first()[0] or 0
     if largest <= direct_max_rows:
-        return base.groupBy(*keys).agg(
+        return values.groupBy(*keys).agg(
             *[F.percentile(F.col("_v"), F.lit(float(q))).alias(name) for name, q in qs.items()]
         )
+    base = cut_lineage(values)
     ranks = []
     for q in qs.values():
         pos = (F.col("_n") - 1) * F.lit(float(q))
