@@ -38,11 +38,6 @@ def chord_for_km(km: float) -> float:
     return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
-def cell_edge(km: float) -> float:
-    """Cube edge such that any pair within ``km`` lies in neighbouring cubes (slightly padded)."""
-    return chord_for_km(km) * (1 + 1e-6) + 1e-12
-
-
 def to_radians(df, lat_col: str = "lat", lon_col: str = "lon"):
     """Add ``<lat_col>_rad`` and ``<lon_col>_rad`` columns in radians."""
     return df.withColumn(f"{lat_col}_rad", F.radians(lat_col)).withColumn(f"{lon_col}_rad", F.radians(lon_col))
