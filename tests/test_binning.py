@@ -72,3 +72,20 @@ def test_bin_codes_at_cuts(spark):
     q = apply_bins(df, [BinSpec("x", "quantile", None, (2.0,))])
     assert [r["x_bin"] for r in m.orderBy("x").collect()] == [0, 0, 0, 1]  # null filled with 2.0
     assert [r["x_bin"] for r in q.orderBy("x").collect()] == [None, 0, 1, 1]
+
+
+def test_estimator_round_trip(spark):
+    from pyspark.ml import Pipeline
+
+    from tidewake.operators.discretizer import EntropyDiscretizer, EntropyDiscretizerModel
+
+    rows = [(float(v), float(v % 7), float(1000 + (50 if v > 30 else 0) + v)) for v in range(1, 61)]
+    df = spark.createDataFrame(rows, "a DOUBLE, b DOUBLE, co2_kg DOUBLE")
+    model = Pipeline(stages=[EntropyDiscretizer(inputCols=["a", "b"])]).fit(df).stages[0]
+    assert [s.method for s in model.specs] == ["mdlp", "mdlp"]
+    out = model.transform(df)
+    assert {"a_bin", "b_bin"} <= set(out.columns)
+    back = EntropyDiscretizerModel.from_table(model.to_table(spark))
+    assert back.specs == model.specs
+    bins = [r["a_bin"] for r in back.transform(df).orderBy("a").collect()]
+    assert bins == sorted(bins)
