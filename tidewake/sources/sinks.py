@@ -32,15 +32,21 @@ def append_parquet(df: DataFrame, path: str) -> str:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: tuple[str, ...] = ("report_year", "ship_type"), replace: bool = False
+    df: DataFrame,
+    path: str,
+    by: tuple[str, ...] = ("report_year", "ship_type"),
+    replace: bool = False,
+    writers_per_value: int = 16,
 ) -> str:
     """Write Parquet laid out in one folder per value of ``by`` (nulls in their own folder).
 
-    Rows are clustered by the partition columns first, so each task writes few
-    files instead of one per partition value it happens to hold.
+    Rows are clustered by the partition columns plus a deterministic hash salt,
+    so each partition value is written by up to ``writers_per_value`` tasks: few
+    files per folder, and no single task writes all rows of a dominant value.
     """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_value))
     (
-        df.repartition(*by)
+        df.repartition(*[F.col(c) for c in by], salt)
         .write.mode(_mode(path, replace))
         .partitionBy(*by)
         .parquet(path)
