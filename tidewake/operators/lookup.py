@@ -16,6 +16,27 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def without_present_keys(
+    df: DataFrame, existing: DataFrame | None, key: str, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is not in the (large) table ``existing``.
+
+    When a count proves the keys of ``df`` few (one micro-batch, say), they
+    are broadcast and ``existing`` is only scanned map-side for them, so an
+    append-only table that grows without end is never shuffled per batch; the
+    matches, at most one per key of ``df``, come back as a small broadcast
+    table for the anti join. More keys than ``max_rows`` fall back to an
+    ordinary anti join that shuffles both sides. Null keys never match.
+    """
+    if existing is None:
+        return df
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    if keys.count() > max_rows:
+        return df.join(existing.select(key), key, "left_anti")
+    present = existing.select(key).join(F.broadcast(keys), key, "left_semi").distinct()
+    return df.join(F.broadcast(present), key, "left_anti")
+
+
 def spread_over(df: DataFrame, small: DataFrame, alias: str, max_rows: int = SPREAD_MAX_ROWS) -> DataFrame:
     """Pair every row of ``df`` with every row of the small table ``small``.
 

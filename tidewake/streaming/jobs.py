@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewake.functions.measures import nan_to_null
 from tidewake.functions.time import utc_date, utc_minute
 from tidewake.operators import ingest
+from tidewake.operators.lookup import without_present_keys
 from tidewake.operators.rollup import ROLLUP_KEYS
 from tidewake.sources.tables import stream_table
 from tidewake.streaming.batchlog import BatchLog
@@ -137,8 +138,7 @@ class IngestSink:
             F.lit("invalid_json").alias("reason"),
         )
         seen = ingest.existing_table(spark, self.quarantine, QUARANTINE_SCHEMA)
-        if seen is not None:
-            bad = bad.join(seen.select("request_id"), "request_id", "left_anti")
+        bad = without_present_keys(bad, seen, "request_id")
         bad.write.mode("append").parquet(self.quarantine)
         keys = ingest.read_key_table(spark, self.keys_path)
         ingest.store_and_audit(spark, first.select("request_id", "received_at", "body"), keys, self.store, self.audit)
@@ -182,11 +182,11 @@ class FirstSeenSink:
         cols = [c for c in batch.columns if c != self.key]
         best = b.groupBy(self.key).agg(
             F.min_by(F.struct(*cols), F.struct(*self.order, "_seq")).alias("r")
-        ).select(self.key, *[F.col(f"r.{c}").alias(c) for c in cols])
+        ).select(self.key, *[F.col(f"r.{c}").alias(c) for c in cols]).persist()
         seen = ingest.existing_table(spark, self.path, batch.schema)
-        if seen is not None:
-            best = best.join(seen.select(self.key), self.key, "left_anti")
+        best = without_present_keys(best, seen, self.key)
         best.select(*batch.columns).write.mode("append").parquet(self.path)
+        best.unpersist()
 
 
 def first_seen_stream_into(spark: SparkSession, tables: str, name: str, key: str, order: list[str], out: str) -> DataFrame:
