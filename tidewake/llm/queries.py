@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewake.llm import page_text, secret_scan, token_files, toxicity, word_bpe
+from tidewake.llm import page_text, secret_scan, simhash, token_files, toxicity, word_bpe
 from tidewake.sources.tables import read_table
 from tidewake.workspace import run_dir
 
@@ -98,3 +98,8 @@ def main_text_of_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     pages = page_text.extract_text(read_table(spark, tables, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document: four-word shingles, four bits apart at most."""
+    return simhash.near_duplicates(read_table(spark, tables, "documents"), shingle=4, bits=4)

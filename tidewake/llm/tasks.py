@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,34 +41,59 @@ def map_stream(
     return df.mapInArrow(run, schema)
 
 
-def sorted_runs(
-    batches: Iterator[pa.RecordBatch], keys: list[str]
-) -> Iterator[pa.Table]:
-    """Yield the rows of each key from batches that are sorted by ``keys``.
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches sorted by the long column ``key`` so that no key spans two of them.
 
-    Rows of one key may span batches; memory is bounded by the largest key
-    plus one batch, so callers first split keys with many rows.
+    Memory is bounded by one batch plus the rows of one key.
     """
     held: list[pa.RecordBatch] = []
-    held_key: tuple | None = None
     for batch in batches:
-        n = batch.num_rows
-        if not n:
+        if not batch.num_rows:
             continue
-        columns = [batch.column(batch.schema.get_field_index(k)).to_pylist() for k in keys]
-        rows = list(zip(*columns, strict=True))
-        start = 0
-        for i in range(1, n + 1):
-            if i < n and rows[i] == rows[start]:
+        keys = batch.column(batch.schema.get_field_index(key)).to_numpy()
+        # Rows before the first change belong to the key held so far, if it is the same.
+        last = int(np.searchsorted(keys, keys[-1], side="left"))
+        if held:
+            open_key = held[-1].column(held[-1].schema.get_field_index(key))[-1].as_py()
+            if keys[-1] == open_key:
+                held.append(batch)
                 continue
-            if held and rows[start] != held_key:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, i - start))
-            held_key = rows[start]
-            if i < n:
-                yield pa.Table.from_batches(held)
-                held = []
-            start = i
+        yield pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks()
+        held = [batch.slice(last)]
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def pairs_in_runs(keys: np.ndarray, leads: np.ndarray | None = None, most: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row pairs i < j of equal key in sorted ``keys``, where row i is one of ``leads`` (all by default).
+
+    Pairs come in parts of about ``most`` and are never held together.
+    """
+    ends = np.searchsorted(keys, keys, side="right")
+    counts = ends - np.arange(len(keys)) - 1
+    if leads is not None:
+        counts = np.where(leads, counts, 0)
+    rows = np.flatnonzero(counts)
+    through = np.cumsum(counts[rows])
+    start = 0
+    while start < len(rows):
+        done = through[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(through, done + most, side="right")))
+        n = counts[rows[start:stop]]
+        i = np.repeat(rows[start:stop], n)
+        first = np.repeat(np.cumsum(n) - n, n)
+        yield i, i + 1 + np.arange(len(i)) - first
+        start = stop
+
+
+def smallest_linked(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the first row that it reaches over the links i-j."""
+    reached = np.arange(n)
+    while True:
+        before = reached.copy()
+        low = np.minimum(reached[i], reached[j])
+        np.minimum.at(reached, i, low)
+        np.minimum.at(reached, j, low)
+        reached = reached[reached]
+        if (reached == before).all():
+            return reached
