@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewake.llm import page_text, secret_scan, simhash, token_files, toxicity, word_bpe
+from tidewake.llm import embedding_links, neighbours, page_text, secret_scan, simhash, token_files, toxicity, word_bpe
 from tidewake.sources.tables import read_table
 from tidewake.workspace import run_dir
 
@@ -103,3 +103,14 @@ def main_text_of_pages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document: four-word shingles, four bits apart at most."""
     return simhash.near_duplicates(read_table(spark, tables, "documents"), shingle=4, bits=4)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and groups of the embeddings of equal label with cosine 0.93 or more."""
+    return embedding_links.link_vectors(read_table(spark, tables, "embeddings"), threshold=0.93)
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    rows = read_table(spark, tables, "embeddings")
+    return neighbours.nearest(rows.where("vec_id % 100 = 0"), rows, k=10)
