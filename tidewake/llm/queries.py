@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewake.llm import embedding_links, neighbours, page_text, secret_scan, simhash, token_files, toxicity, word_bpe
+from tidewake.llm import embedding_links, neighbours, page_text, repeats, secret_scan, simhash, token_files, toxicity, word_bpe
 from tidewake.sources.tables import read_table
 from tidewake.workspace import run_dir
 
@@ -114,3 +114,16 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     rows = read_table(spark, tables, "embeddings")
     return neighbours.nearest(rows.where("vec_id % 100 = 0"), rows, k=10)
+
+
+def repeats_in_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove what an earlier document already says, string by string of 50 bytes: sizes and a digest of the rest."""
+    return repeats.remove_repeats(
+        read_table(spark, tables, "documents"),
+        {
+            "n_bytes": (T.LongType(), lambda data, runs: len(data)),
+            "n_removed": (T.LongType(), lambda data, runs: sum(b - a for a, b in runs)),
+            "n_spans": (T.LongType(), lambda data, runs: len(runs)),
+            "kept_sha256": (T.StringType(), lambda data, runs: hashlib.sha256(repeats.without(data, runs)).hexdigest()),
+        },
+    )
