@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewake.llm import embedding_links, neighbours, page_text, repeats, secret_scan, simhash, token_files, toxicity, word_bpe
+from tidewake.llm import embedding_links, mixing, neighbours, page_text, repeats, secret_scan, simhash, token_files, toxicity, word_bpe
 from tidewake.sources.tables import read_table
 from tidewake.workspace import run_dir
 
@@ -66,17 +66,21 @@ def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
 
+#: Number of ids of a text, and digests of its ids and of the text decoded from them.
+BPE_DIGESTS = {
+    "n_tokens": (T.LongType(), lambda ids, decoded: len(ids)),
+    "ids_sha256": (T.StringType(), lambda ids, decoded: _sha256(_decimal(ids))),
+    "decoded_sha256": (T.StringType(), lambda ids, decoded: _sha256(decoded)),
+}
+
+
 def bpe_round_trip_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document: number of ids and digests of the ids and of the decoded text."""
     return word_bpe.encode_and_decode(
         read_table(spark, tables, "documents"),
         vocabulary("word_bpe_49k.json"),
         ["doc_id"],
-        {
-            "n_tokens": (T.LongType(), lambda ids, decoded: len(ids)),
-            "ids_sha256": (T.StringType(), lambda ids, decoded: _sha256(_decimal(ids))),
-            "decoded_sha256": (T.StringType(), lambda ids, decoded: _sha256(decoded)),
-        },
+        BPE_DIGESTS,
     )
 
 
@@ -127,3 +131,21 @@ def repeats_in_documents(spark: SparkSession, tables: str) -> DataFrame:
             "kept_sha256": (T.StringType(), lambda data, runs: hashlib.sha256(repeats.without(data, runs)).hexdigest()),
         },
     )
+
+
+def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Examples (text, domain) of each language: documents that the label table calls good."""
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    return docs.join(good, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+
+
+def mixing_rates_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each document should be seen so that small languages gain in tokens.
+
+    The share of each language is softened by the power 0.8. Beside the rate
+    come the document's tokens and its posterior for each language.
+    """
+    docs = read_table(spark, tables, "documents")
+    rates, mix = mixing.document_rates(docs, labelled_languages(docs, read_table(spark, tables, "labels")))
+    posteriors = [F.col("domains")[k].alias(f"share_{name}") for k, name in enumerate(mix.names)]
+    return rates.select("doc_id", "n_tokens", *posteriors, "rate")
