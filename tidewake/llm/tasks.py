@@ -58,7 +58,8 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
             if keys[-1] == open_key:
                 held.append(batch)
                 continue
-        yield pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks()
+        if held or last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks()
         held = [batch.slice(last)]
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
