@@ -24,6 +24,8 @@ from tidewake.workspace import run_dir
 
 #: Most labelled examples the classifier learns from.
 SAMPLE = 20_000
+#: Partitions that they are dealt to while it learns.
+PARTS = 12
 #: Features that words are hashed to.
 FEATURES = 1 << 12
 #: Steps after which a fit that still moves is an error.
@@ -33,18 +35,19 @@ STEPS = 200
 def with_domains(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, list[str]]:
     """Add ``n_tokens`` (words) and ``domains`` (one posterior for each domain) to documents.
 
-    ``labelled`` has text and domain; at most ``SAMPLE`` rows, chosen by a hash
-    of the text, are used. With one domain or none all documents belong to one.
+    ``labelled`` has doc_id and domain; at most ``SAMPLE`` of its ids, chosen by
+    a hash, are used, and an id with several domains counts for the first in
+    order. With one domain or none all documents belong to one.
     """
     tokens = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda w: w != "")
-    examples = (
-        labelled.where("domain is not null and text is not null")
-        .select(F.col("domain").cast("string").alias("domain"), "text")
-        .orderBy(F.xxhash64("text"), "domain")
+    chosen = (
+        labelled.where("domain is not null and doc_id is not null")
+        .groupBy("doc_id")
+        .agg(F.min(F.col("domain").cast("string")).alias("domain"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(SAMPLE)
-        .select("domain", tokens.alias("_tokens"))
-        .cache()
     )
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("domain", tokens.alias("_tokens")).repartition(PARTS).cache()
     names = [r["domain"] for r in examples.groupBy("domain").count().orderBy("domain").collect()]
     counted = docs.drop("n_tokens", "domains").withColumn("_tokens", tokens)
     if len(names) < 2:
@@ -130,7 +133,7 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     n_tokens, domains or rate are replaced.
     """
     keep = tuple(c for c in keep if c not in ("n_tokens", "domains", "rate"))
-    known, names = with_domains(docs.select(*dict.fromkeys((*keep, "text"))), labelled)
+    known, names = with_domains(docs.select(*dict.fromkeys((*keep, "doc_id", "text"))), labelled)
     stored = run_dir(docs.sparkSession, "mixing")
     known.select(*keep, "n_tokens", "domains").write.parquet(stored)
     known = docs.sparkSession.read.parquet(stored)

@@ -134,9 +134,9 @@ def repeats_in_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Examples (text, domain) of each language: documents that the label table calls good."""
+    """Examples (doc_id, domain) of each language: documents that the label table calls good."""
     good = labels.where("quality = 1").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+    return docs.select("doc_id", F.col("lang").alias("domain")).join(good, "doc_id", "left_semi")
 
 
 def mixing_rates_of_documents(spark: SparkSession, tables: str) -> DataFrame:
