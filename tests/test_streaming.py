@@ -1,12 +1,21 @@
 import os
 
+import pytest
+from pyspark.sql import functions as F
 
+from tidewake.operators import ingest
 from tidewake.operators.rollup import voyage_day_rollup
 from tidewake.streaming.jobs import stream_voyage_day_rollup_into
 from tidewake.streaming.reports import incremental_merge
+from tidewake.sources import tables as readers
 from tidewake.sources.reports import latest_reports, normalize_columns, parse_measures
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(readers, "BATCH_BYTES", 1)
+
+
 def _split_by_arrival(spark, src, name, out, parts=4):
     """Write a table as several files in arrival order, so a stream sees several micro-batches."""
     df = spark.read.parquet(f"{src}/{name}.parquet")
@@ -57,3 +66,60 @@ def test_stream_dedupe_equals_batch(spark, tiny, scratch):
     assert _rows(ev.select("request_id", "received_at", "body")) == _rows(batch)
     pings = first_seen_stream_into(spark, tables, "ais_positions", "ping_id", ["received_at"], os.path.join(scratch, "pg"))
     assert _rows(pings) == _rows(distinct_pings(spark.read.parquet(f"{tiny}/ais_positions.parquet")))
+
+
+def _latest(reports):
+    return _rows(latest_reports(parse_measures(normalize_columns(reports))[0]))
+
+
+def test_merge_takes_in_later_days_and_late_rows(spark, tiny, scratch):
+    reports = spark.read.parquet(f"{tiny}/mrv_reports.parquet")
+    days = [r[0] for r in reports.select(F.to_date("submitted_at").alias("d")).distinct().orderBy("d").collect()]
+    early = reports.where(F.to_date("submitted_at") <= F.lit(days[2])).where("report_id % 2 = 0")
+    assert _rows(incremental_merge(spark, early, scratch, parts=4)) == _latest(early)
+    some = reports.where(F.to_date("submitted_at") <= F.lit(days[5]))
+    assert _rows(incremental_merge(spark, some, scratch)) == _latest(some)
+
+
+def test_merge_resumes_after_a_stop_at_any_write(spark, tiny, scratch, monkeypatch):
+    from tidewake.streaming import reports as merge
+
+    reports = spark.read.parquet(f"{tiny}/mrv_reports.parquet")
+    days = [r[0] for r in reports.select(F.to_date("submitted_at").alias("d")).distinct().orderBy("d").limit(3).collect()]
+    reports = reports.where(F.to_date("submitted_at").isin(days))
+    for stopped in ("parse_measures", "merge_reports", "write_text"):
+        with monkeypatch.context() as m:
+            whole, calls = getattr(merge, stopped), []
+
+            def fail(*args, whole=whole, calls=calls):
+                calls.append(1)
+                if len(calls) == 2:
+                    raise InterruptedError
+                return whole(*args)
+
+            m.setattr(merge, stopped, fail)
+            with pytest.raises(InterruptedError):
+                incremental_merge(spark, reports, f"{scratch}/{stopped}", parts=4)
+        assert _rows(incremental_merge(spark, reports, f"{scratch}/{stopped}")) == _latest(reports)
+
+
+def test_merge_rewrites_only_touched_parts(spark, tiny, scratch):
+    from tidewake.streaming.reports import _commits
+
+    one = spark.read.parquet(f"{tiny}/mrv_reports.parquet").where("voyage_id is not null").orderBy("report_id").limit(1)
+    incremental_merge(spark, one, scratch)
+    assert [len(c["parts"]) for c in _commits(spark, f"{scratch}/commits")] == [1]
+
+
+def test_audit_after_a_stop_hashes_what_was_stored(spark, scratch):
+    events = spark.createDataFrame([(f"r{i}", i, "{}") for i in range(6)], "request_id STRING, at INT, body STRING")
+    events = events.select("request_id", F.timestamp_seconds("at").alias("received_at"), "body")
+    keys = ingest.read_key_table(spark, ingest.create_key_table(spark, f"{scratch}/keys"))
+    store, audit = f"{scratch}/store", f"{scratch}/audit"
+    ingest.store_and_audit(spark, events.where("request_id < 'r2'"), keys, store, audit)
+    # A run that stopped between storing and auditing leaves r2 and r3 stored only.
+    ingest.store_and_audit(spark, events.where("request_id in ('r2', 'r3')"), keys, store, f"{scratch}/lost")
+    ingest.store_and_audit(spark, events, keys, store, audit)
+    stored = spark.read.parquet(store)
+    assert stored.count() == spark.read.parquet(audit).count() == 6
+    assert ingest.reconcile(stored, spark.read.parquet(audit)).count() == 0

@@ -70,8 +70,12 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hp) and fs.getFileStatus(hp).isDirectory()
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read table ``name`` of ``folder`` as a file stream, one file per micro-batch.
+#: Bytes of files that one micro-batch reads; a larger file makes a batch of its own.
+BATCH_BYTES = 4 << 30
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` of ``folder`` as a file stream in micro-batches of about ``BATCH_BYTES``.
 
     A table stored as a folder of part files is streamed as that folder; a
     table stored as one file is streamed from its parent folder, filtered to
@@ -79,7 +83,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
     """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))

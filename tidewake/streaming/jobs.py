@@ -2,9 +2,8 @@
 
 Each job reads a table as a file stream, keeps its progress in a checkpoint
 under the shared checkpoint folder and writes through replay-safe sinks, so
-stopping and restarting a job neither loses nor double-counts rows. The
-registered forms run with ``availableNow`` and then restart once on the same
-checkpoint to show that the restart adds nothing.
+stopping and restarting a job neither loses nor double-counts rows. Here they
+run with ``availableNow``: all that is there, then stop.
 """
 
 from __future__ import annotations
@@ -69,10 +68,8 @@ def stream_voyage_day_rollup_into(spark: SparkSession, tables: str, out: str) ->
 
 
 def stream_voyage_day_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """Streaming voyage-day rollup, run to the end of the table and restarted once."""
-    out = run_dir(spark, "stream_rollup")
-    stream_voyage_day_rollup_into(spark, tables, out)
-    return stream_voyage_day_rollup_into(spark, tables, out)
+    """Streaming voyage-day rollup, run to the end of the table."""
+    return stream_voyage_day_rollup_into(spark, tables, run_dir(spark, "stream_rollup"))
 
 
 # ---------------------------------------------------------------------------
@@ -108,9 +105,7 @@ def event_rate_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     """Events, distinct requests and invalid bodies per one-minute arrival window."""
     out = run_dir(spark, "event_rate")
     log = BatchLog(f"{out}/rates")
-    for _ in range(2):
-        run_available(rate_stream(stream_table(spark, tables, "ingest_events")), f"{out}/checkpoint",
-                      log.write, "update")
+    run_available(rate_stream(stream_table(spark, tables, "ingest_events")), f"{out}/checkpoint", log.write, "update")
     return event_rates(spark, log)
 
 
@@ -152,10 +147,9 @@ def ingest_encrypted_events_into(spark: SparkSession, tables: str, out: str, key
 
 
 def ingest_encrypted_events(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream events into the encrypted store and audit table, restart once, return the audit."""
+    """Stream events into the encrypted store and audit table; return the audit."""
     out = run_dir(spark, "ingest")
     keys_path = ingest.create_key_table(spark, f"{out}/keys")
-    ingest_encrypted_events_into(spark, tables, out, keys_path)
     return ingest_encrypted_events_into(spark, tables, out, keys_path)
 
 
@@ -184,8 +178,8 @@ class FirstSeenSink:
             F.min_by(F.struct(*cols), F.struct(*self.order, "_seq")).alias("r")
         ).select(self.key, *[F.col(f"r.{c}").alias(c) for c in cols]).persist()
         seen = ingest.existing_table(spark, self.path, batch.schema)
-        best = without_present_keys(best, seen, self.key)
-        best.select(*batch.columns).write.mode("append").parquet(self.path)
+        new = without_present_keys(best, seen, self.key)
+        new.select(*batch.columns).write.mode("append").parquet(self.path)
         best.unpersist()
 
 

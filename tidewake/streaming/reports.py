@@ -1,35 +1,38 @@
 """Incremental upsert of voyage reports in daily batches.
 
-The current-reports table is kept as numbered versions. Each batch (one UTC
-day of ``submitted_at``) merges into the latest version with a single
-``max_by`` aggregate and writes the next version; a commit table records
-which day produced which version (one small file per batch, written after
-the version). A restart reads the commit records, skips
-days already applied and continues from the last committed version, so a
-batch is never applied twice and a half-written version is never read.
+The table of current reports is kept in parts by a hash of the voyage. A batch
+(one UTC day of ``submitted_at``) merges into the parts that it touches and
+writes a new version of those alone; a commit record, written last, names the
+day, a digest of its rows and the parts. Reading takes the last committed version
+of every part, so what a stopped run left half-written is never read.
+
+Each call applies the days that are new or whose rows have changed since they
+were applied. Merging keeps the latest report of a voyage, so a day may be applied
+again at any time.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewake.functions.time import utc_date
-from tidewake.sources.files import exists, read_texts, write_text
+from tidewake.sources.files import read_texts, write_text
 from tidewake.sources.reports import latest_reports, normalize_columns, parse_measures, require_columns
 from tidewake.sources.tables import read_table
 from tidewake.workspace import run_dir
 
+#: Parts of a new table; a table keeps the number it was made with.
+PARTS = 64
+
+
 def _commits(spark: SparkSession, path: str) -> list[dict]:
-    """Committed batches in order: one small record per applied day."""
-    rows = []
-    for line in read_texts(spark, path):
-        seq, day, version = line.split(",")
-        rows.append({"seq": int(seq), "batch_day": dt.date.fromisoformat(day), "version": version})
-    return sorted(rows, key=lambda r: r["seq"])
+    """Committed batches in order."""
+    return sorted((json.loads(line) for line in read_texts(spark, path)), key=lambda r: r["seq"])
 
 
 def merge_reports(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -38,48 +41,51 @@ def merge_reports(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_reports(rows)
 
 
-def incremental_merge(spark: SparkSession, reports: DataFrame, out: str, max_batches: int | None = None) -> DataFrame:
-    """Apply ``reports`` day by day into the versioned target under ``out``; return the target.
+def _stored(spark: SparkSession, out: str, done: list[dict], schema: StructType, touched: set[int] | None = None) -> DataFrame:
+    """Current rows, or those of some parts: the last version of each."""
+    versions = {part: r["version"] for r in done for part in r["parts"] if touched is None or part in touched}
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{out}/versions/{v}/_part={p}" for p, v in sorted(versions.items()))).select(schema.fieldNames())
 
+
+def incremental_merge(
+    spark: SparkSession, reports: DataFrame, out: str, max_batches: int | None = None, parts: int = PARTS
+) -> DataFrame:
+    """Apply what is new in ``reports`` to the table under ``out``, day by day; return the table.
+
+    Reports without a submission time belong to no day and are left out.
     ``max_batches`` stops early (as a stopped job would); calling again resumes.
     """
-    staged_path = f"{out}/staged"
-    commits_path = f"{out}/commits"
-    if not _commits(spark, commits_path) and not exists(spark, staged_path):
-        reports = require_columns(normalize_columns(reports))
-        parsed, quarantine = parse_measures(reports.withColumn("_day", utc_date(F.col("submitted_at"))))
-        quarantine.write.parquet(f"{out}/quarantine")
-        parsed.write.partitionBy("_day").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    days = sorted(r["_day"] for r in staged.select("_day").distinct().collect() if r["_day"] is not None)
-    done = _commits(spark, commits_path)
-    applied = {r["batch_day"] for r in done}
-    version = done[-1]["version"] if done else None
-    seq = len(done)
-    cols = [c for c in staged.columns if c != "_day"]
-    target_schema = staged.select(*cols).schema
-    applied_now = 0
-    for day in days:
-        if day in applied:
-            continue
-        if max_batches is not None and applied_now >= max_batches:
-            break
-        batch = staged.where(F.col("_day") == F.lit(day)).select(*cols)
-        current = spark.read.schema(target_schema).parquet(f"{out}/versions/{version}") if version else None
-        new_version = f"v{seq:05d}-{uuid.uuid4().hex[:8]}"
-        merge_reports(current, batch).write.parquet(f"{out}/versions/{new_version}")
-        write_text(spark, f"{commits_path}/{seq:05d}", f"{seq},{day.isoformat()},{new_version}")
-        version, seq, applied_now = new_version, seq + 1, applied_now + 1
-    if version is None:
-        return staged.limit(0).select(*cols)
-    return spark.read.schema(target_schema).parquet(f"{out}/versions/{version}")
+    commits = f"{out}/commits"
+    done = _commits(spark, commits)
+    parts = done[0]["of"] if done else parts
+    reports = require_columns(normalize_columns(reports)).withColumn("_day", utc_date(F.col("submitted_at")))
+    schema = StructType([f for f in parse_measures(reports)[0].schema if f.name != "_day"])
+    applied = {r["day"]: r["digest"] for r in done}
+    digest = F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64(*reports.columns).cast("decimal(38,0)")))
+    found = reports.where("_day is not null").groupBy("_day").agg(digest.alias("digest")).collect()
+    todo = sorted((r["_day"], r["digest"]) for r in found if applied.get(r["_day"].isoformat()) != r["digest"])
+    if todo:
+        run = f"{out}/runs/{uuid.uuid4().hex}"
+        parsed, quarantine = parse_measures(reports.where(F.col("_day").isin([day for day, _ in todo])))
+        quarantine.write.parquet(f"{run}/quarantine")
+        part = F.pmod(F.xxhash64("imo", "voyage_id"), F.lit(parts)).cast("int")
+        keyed = parsed.where("imo is not null and voyage_id is not null").withColumn("_part", part)
+        keyed.write.partitionBy("_day").parquet(f"{run}/staged")
+        staged = spark.read.schema(keyed.schema).parquet(f"{run}/staged")
+    for day, value in todo[:max_batches]:
+        batch = staged.where(F.col("_day") == F.lit(day))
+        touched = sorted(r["_part"] for r in batch.select("_part").distinct().collect())
+        merged = merge_reports(_stored(spark, out, done, schema, set(touched)), batch.select(schema.fieldNames()))
+        version = uuid.uuid4().hex
+        merged.withColumn("_part", part).repartition("_part").write.partitionBy("_part").parquet(f"{out}/versions/{version}")
+        record = {"seq": len(done), "day": day.isoformat(), "digest": value, "version": version, "of": parts, "parts": touched}
+        write_text(spark, f"{commits}/{len(done):08d}", json.dumps(record))
+        done.append(record)
+    return _stored(spark, out, done, schema)
 
 
 def incremental_report_merge(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily upserts of all reports; stopped after a few days, resumed, then re-run to show idempotence."""
-    out = run_dir(spark, "report_merge")
-    reports = read_table(spark, tables, "mrv_reports")
-    incremental_merge(spark, reports, out, max_batches=3)
-    incremental_merge(spark, reports, out)
-    return incremental_merge(spark, reports, out)
-
+    """The latest report of each voyage, brought up to date by daily upserts of all reports."""
+    return incremental_merge(spark, read_table(spark, tables, "mrv_reports"), run_dir(spark, "report_merge"))
