@@ -89,3 +89,20 @@ def test_estimator_round_trip(spark):
     assert back.specs == model.specs
     bins = [r["a_bin"] for r in back.transform(df).orderBy("a").collect()]
     assert bins == sorted(bins)
+
+
+def test_running_totals_over_many_ranges(spark):
+    from itertools import accumulate
+
+    from tidewake.operators.mdlp import value_totals
+
+    rows = [(float(i * 7919 % 1000), int(i % 3 == 0)) for i in range(3000)]
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = value_totals(spark.createDataFrame(rows, "a DOUBLE, y INT"), ["a"], "y", range_values=90).orderBy("v").collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    values = sorted({v for v, _ in rows})
+    assert [r["v"] for r in got] == values and [r["next_v"] for r in got] == [*values[1:], None]
+    assert [r["cum_n"] for r in got] == list(accumulate(sum(v == w for w, _ in rows) for v in values))
+    assert [r["cum_p"] for r in got] == list(accumulate(sum(y for w, y in rows if v == w) for v in values))

@@ -74,7 +74,11 @@ class _Interval:
     base_p: int
 
 
-def value_totals(df: DataFrame, cols: list[str], label: str) -> DataFrame:
+#: Distinct values that one task puts in order, on average.
+RANGE_VALUES = 200_000
+
+
+def value_totals(df: DataFrame, cols: list[str], label: str, range_values: int = RANGE_VALUES) -> DataFrame:
     """(feature, v, n, p, next_v, cum_n, cum_p) with running totals over ascending v.
 
     ``cum_*`` include ``v`` itself; ``next_v`` is the next larger distinct value.
@@ -97,10 +101,9 @@ def value_totals(df: DataFrame, cols: list[str], label: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("p"))
     )
     hist = cut_lineage(hist)
-    distinct_values = hist.count()
-    ranges = max(1, min(4096, distinct_values // 200_000 + 1))
-    ranged = hist.repartitionByRange(ranges, "feature", "v").withColumn(
-        "rng", F.spark_partition_id()
+    # Stored with its range number: totals and offsets must see the same ranges.
+    ranged = cut_lineage(
+        hist.repartitionByRange(hist.count() // range_values + 1, "feature", "v").withColumn("rng", F.spark_partition_id())
     )
     w = Window.partitionBy("feature", "rng").orderBy("v")
     local = ranged.select(
@@ -129,9 +132,7 @@ def value_totals(df: DataFrame, cols: list[str], label: str) -> DataFrame:
     return cut_lineage(out)
 
 
-def mdlp_cuts(
-    df: DataFrame, cols: list[str], label: str, max_levels: int = 64
-) -> dict[str, list[float]]:
+def mdlp_cuts(df: DataFrame, cols: list[str], label: str) -> dict[str, list[float]]:
     """Entropy cut points of each column against a 0/1 label column, ascending."""
     spark: SparkSession = df.sparkSession
     totals = value_totals(df, cols, label)
@@ -157,9 +158,7 @@ def mdlp_cuts(
             T.StructField("bp", T.LongType()),
         ]
     )
-    for _ in range(max_levels):
-        if not open_iv:
-            break
+    while open_iv:
         iv_df = spark.createDataFrame(
             [(i, iv.feature, iv.lo, iv.hi, iv.n, iv.p, iv.base_n, iv.base_p) for i, iv in enumerate(open_iv)],
             schema,
