@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 #: Largest dimension table that is broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
-#: Largest table whose rows are compiled into a per-row ``explode``.
+#: Most rows of a table that are compiled into a per-row ``explode``.
 SPREAD_MAX_ROWS = 10_000
 
 
@@ -38,15 +38,19 @@ def without_present_keys(
 
 
 def spread_over(df: DataFrame, small: DataFrame, alias: str, max_rows: int = SPREAD_MAX_ROWS) -> DataFrame:
-    """Pair every row of ``df`` with every row of the small table ``small``.
+    """Pair every row of ``df`` with every row of the table ``small``, as struct column ``alias``.
 
-    The small table (scenarios, say) is checked against ``max_rows`` and its
-    rows become one literal array that each row explodes, so the pairing is a
-    narrow per-row generator inside whole-stage codegen, not a join.
+    Up to ``max_rows`` rows (scenarios, say) become one literal array that each
+    row explodes, so the pairing is a narrow per-row generator inside
+    whole-stage codegen, not a join. A larger table is dealt into blocks of
+    about that size, and every row is joined with each block.
     """
     rows = small.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"{alias} has more than {max_rows} rows; join it instead of spreading it")
+        blocks = small.count() // max_rows + 1
+        block = F.pmod(F.xxhash64(*small.columns), F.lit(blocks))
+        dealt = small.select(F.struct(*small.columns).alias(alias), block.alias("_block"))
+        return df.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))).join(dealt, "_block").drop("_block")
     fields = small.schema.fields
 
     def lit_struct(r) -> Column:

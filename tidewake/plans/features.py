@@ -10,15 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from tidewake.functions.measures import eeoi
 from tidewake.operators.joins import join_voyage_days, join_weather_exact
@@ -174,31 +165,11 @@ def voyage_day_weather_exact(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-#: Schema of the partitioned feature extract, used to read it back with its types.
-PARTITIONED_SCHEMA = StructType(
-    [
-        StructField("report_id", LongType()),
-        StructField("imo", LongType()),
-        StructField("voyage_id", StringType()),
-        StructField("vdate", DateType()),
-        StructField("eeoi", DoubleType()),
-        StructField("report_year", IntegerType()),
-        StructField("ship_type", StringType()),
-    ]
-)
-
-
 def write_features_partitioned(spark: SparkSession, tables: str) -> DataFrame:
-    """Feature rows written by report year and ship type, read back from the folder.
-
-    The second write replaces the first, as a rerun of a daily job would.
-    """
+    """The feature table written by report year and ship type, read back from the folder."""
     feats = materialize_features(spark, tables)
-    cols = ["report_id", "imo", "voyage_id", "vdate", "eeoi", "report_year", "ship_type"]
-    path = f"{run_dir(spark, 'features_partitioned')}/features"
-    sinks.write_partitioned(feats.select(cols), path)
-    sinks.write_partitioned(feats.select(cols), path, replace=True)
-    back = sinks.read_partitioned(spark, path, PARTITIONED_SCHEMA)
+    path = sinks.write_partitioned(feats, f"{run_dir(spark, 'features_partitioned')}/features", replace=True)
+    back = sinks.read_partitioned(spark, path, feats.schema)
     return back.select("report_id", "imo", "voyage_id", "report_year", "ship_type", "vdate", "eeoi")
 
 

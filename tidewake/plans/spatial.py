@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewake.functions.geo import KM_PER_NM, haversine_km
 from tidewake.functions.time import utc_date
+from tidewake.operators.lineage import cut_lineage
 from tidewake.operators.quality import distinct_pings
 from tidewake.operators.rollup import ROLLUP_KEYS, voyage_day_rollup
 from tidewake.operators.spatial import nearest, nearest_within
@@ -75,7 +76,7 @@ def enrich_voyage_days_spatiotemporal(spark: SparkSession, tables: str) -> DataF
 
     Each voyage-day's time is the mean time of its position reports.
     """
-    days = voyage_day_rollup(read_table(spark, tables, "ais_positions"), with_mean_time=True)
+    days = cut_lineage(voyage_day_rollup(read_table(spark, tables, "ais_positions"), with_mean_time=True))
     port = nearest(days, _ports(spark, tables), DAY_KEYS, ["port_id"], ["port_id"]).select(
         *DAY_KEYS, F.col("m.port_id").alias("port_id"), F.col("distance_km").alias("port_distance_km")
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tidewake.workspace import claimed
 
@@ -36,17 +36,17 @@ def write_partitioned(
     path: str,
     by: tuple[str, ...] = ("report_year", "ship_type"),
     replace: bool = False,
-    writers_per_value: int = 16,
 ) -> str:
     """Write Parquet laid out in one folder per value of ``by`` (nulls in their own folder).
 
-    Rows are clustered by the partition columns plus a deterministic hash salt,
-    so each partition value is written by up to ``writers_per_value`` tasks: few
-    files per folder, and no single task writes all rows of a dominant value.
+    Adaptive execution sizes the writing tasks: small values share one, and a
+    dominant value is split over as many as its data needs. A folder name cannot
+    tell an empty text from a null, so a column for each text in ``by`` does.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_value))
+    texts = [c for c in by if df.schema[c].dataType == StringType()]
     (
-        df.repartition(*[F.col(c) for c in by], salt)
+        df.withColumns({_blank(c): F.col(c) == "" for c in texts})
+        .hint("rebalance", *by)
         .write.mode(_mode(path, replace))
         .partitionBy(*by)
         .parquet(path)
@@ -54,9 +54,24 @@ def write_partitioned(
     return path
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned folder with the written schema, so partition columns keep their types."""
-    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
+def _blank(column: str) -> str:
+    return f"{column}_is_blank"
+
+
+def read_partitioned(
+    spark: SparkSession, path: str, schema: StructType, by: tuple[str, ...] = ("report_year", "ship_type")
+) -> DataFrame:
+    """Read a partitioned folder with the written schema, so partition columns keep their types.
+
+    Filters on the columns in ``by`` still skip the folders of other values.
+    """
+    texts = [c for c in by if schema[c].dataType == StringType()]
+    stored = StructType([*schema.fields, *(StructField(_blank(c), BooleanType()) for c in texts)])
+    rows = spark.read.schema(stored).parquet(path).select(stored.fieldNames())
+    for c in texts:
+        blank = F.coalesce(F.col(_blank(c)), F.lit(False))
+        rows = rows.where(~blank).union(rows.where(blank).withColumn(c, F.lit("")))
+    return rows.select(schema.fieldNames())
 
 
 def schema_table(spark: SparkSession, schema: StructType) -> DataFrame:
