@@ -11,11 +11,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+#: Bytes of input that ``map_batches`` hands over at a time.
+PART = 1 << 22
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut into parts of about ``PART`` bytes, so that results held in Python stay small."""
+    for batch in batches:
+        step = max(1, batch.num_rows * PART // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
 def map_batches(
     df: DataFrame, schema: StructType, work: Callable[[pa.RecordBatch], dict[str, object]]
 ) -> DataFrame:
-    """Apply ``work`` to every Arrow batch; it returns the columns named in ``schema``."""
-    return map_stream(df, schema, lambda batches: (work(b) for b in batches if b.num_rows))
+    """Apply ``work`` to all rows, part by part; it returns the columns named in ``schema``."""
+    return map_stream(df, schema, lambda batches: map(work, _parts(batches)))
 
 
 def map_stream(

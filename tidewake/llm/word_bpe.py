@@ -31,10 +31,12 @@ from tidewake.llm.tasks import map_batches
 
 #: Short words are merged together in arrays of these widths, in bytes.
 WIDTHS = (8, 16, 32, 64, 256)
+#: Bytes of short words that the arrays hold at a time; small arrays stay in the cache.
+CELLS = 1 << 17
 #: Characters of text whose new words are merged together.
-TOGETHER = 2_000_000
+TOGETHER = 1_000_000
 #: Distinct words whose ids one Python worker remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 _NO_MERGE = 1 << 60
 # str.split() also splits at these four separators, which are not white space
 # in the vocabulary's split pattern.
@@ -105,8 +107,8 @@ class WordBpe(dict):
         for width in WIDTHS:
             rows = np.flatnonzero((sizes > shorter) & (sizes <= width))
             shorter = width
-            for at in range(0, len(rows), 1 << 16):
-                self._merge_short(encoded, sizes, rows[at : at + (1 << 16)], width, out)
+            for at in range(0, len(rows), CELLS // width):
+                self._merge_short(encoded, sizes, rows[at : at + CELLS // width], width, out)
         for row in np.flatnonzero(sizes > shorter):
             out[row] = self._merge_long(encoded[row])
         return out
