@@ -74,9 +74,10 @@ def incremental_merge(
         keyed = parsed.where("imo is not null and voyage_id is not null").withColumn("_part", part)
         keyed.write.partitionBy("_day").parquet(f"{run}/staged")
         staged = spark.read.schema(keyed.schema).parquet(f"{run}/staged")
+        parts_of = {r["_day"]: sorted(r["parts"]) for r in staged.groupBy("_day").agg(F.collect_set("_part").alias("parts")).collect()}
     for day, value in todo[:max_batches]:
         batch = staged.where(F.col("_day") == F.lit(day))
-        touched = sorted(r["_part"] for r in batch.select("_part").distinct().collect())
+        touched = parts_of.get(day, [])
         merged = merge_reports(_stored(spark, out, done, schema, set(touched)), batch.select(schema.fieldNames()))
         version = uuid.uuid4().hex
         merged.withColumn("_part", part).repartition("_part").write.partitionBy("_part").parquet(f"{out}/versions/{version}")
