@@ -64,3 +64,21 @@ def test_pairing_is_the_same_beyond_the_literal_limit(spark):
     right = spark.range(7).select(F.col("id").alias("s"), F.lit("x").alias("t"))
     pairs = {(r["id"], r["p"]["s"]) for r in spread_over(left, right, "p", max_rows=2).collect()}
     assert pairs == {(i, j) for i in range(5) for j in range(7)}
+
+
+def test_nearest_daily_weather_by_hand(spark):
+    from tidewake.operators.weather import with_nearest_daily_weather
+
+    day, other = NOON.date(), NOON.date() + dt.timedelta(days=1)
+    columns = "imo BIGINT, voyage_id STRING, vdate DATE, lat DOUBLE, lon DOUBLE, wind_speed_m_s DOUBLE, precip_mm_per_h DOUBLE, wave_height_m DOUBLE"
+    days = [(1, "near", day, 55.01, 4.0), (2, "tie", day, 55.0, 4.125), (3, "far", day, 57.0, 4.0), (4, "other", other, 55.01, 4.0)]
+    weather = spark.createDataFrame(
+        [
+            (day, 55.0, 4.0, 5.0, None, 1.0), (day, 55.0, 4.0, 6.0, float("nan"), None),  # one point, extracted twice
+            (day, 55.0, 4.25, 7.0, 0.0, 1.0), (other, 55.1, 4.0, 8.0, 0.0, 1.0),
+        ],
+        "date DATE, lat DOUBLE, lon DOUBLE, wind_speed_m_s DOUBLE, precip_mm_per_h DOUBLE, wave_height_m DOUBLE",
+    )
+    found = with_nearest_daily_weather(spark.createDataFrame([(*d, 99.0, 99.0, 99.0) for d in days], columns), weather)
+    got = {r["voyage_id"]: (r["wind_speed_m_s"], r["precip_mm_per_h"], r["wave_height_m"]) for r in found.collect()}
+    assert got == {"near": (6.0, None, 1.0), "tie": (6.0, None, 1.0), "far": (None,) * 3, "other": (8.0, 0.0, 1.0)}

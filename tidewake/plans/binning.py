@@ -20,10 +20,13 @@ from tidewake.operators.binning import (
     surge_label,
     with_label_and_fill,
 )
+from tidewake.operators.lineage import cut_lineage
 from tidewake.operators.mdlp import mdlp_cuts
 from tidewake.operators.quantiles import approx_quantiles, exact_quantiles
+from tidewake.operators.weather import with_nearest_daily_weather
 from tidewake.plans.features import materialize_features
 from tidewake.sources import sinks
+from tidewake.sources.tables import read_table
 from tidewake.workspace import run_dir
 
 #: Continuous features whose distribution is reported.
@@ -138,10 +141,15 @@ def discretize_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weather_emission_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows, mean EEOI and surge rate per wind bin and precipitation bin."""
-    binned, fit = discretize(spark, tables, run_dir(spark, "weather_profile"))
+    """Rows, mean EEOI and surge rate per wind bin and precipitation bin.
+
+    Weather is that of the nearest daily grid point within 20 km, in six bins by quantiles.
+    """
+    feats = materialize_features(spark, tables, run_dir(spark, "weather_profile"))
+    feats = cut_lineage(with_nearest_daily_weather(feats, read_table(spark, tables, "weather_daily")))
+    fit = fit_binning(feats, ("wind_speed_m_s", "precip_mm_per_h"), force_method="quantile")
     return (
-        binned.withColumn("surge", surge_label(F.col("co2_kg"), fit.surge_threshold))
+        apply_bins(feats, fit.specs).withColumn("surge", surge_label(F.col("co2_kg"), fit.surge_threshold))
         .groupBy("wind_speed_m_s_bin", "precip_mm_per_h_bin")
         .agg(
             F.count(F.lit(1)).alias("rows"),
