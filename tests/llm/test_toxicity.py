@@ -62,6 +62,18 @@ def test_held_out_accuracy(spark):
     assert got[5000] == got[5001] < 0.5
 
 
+def test_late_passage_counts_though_its_words_stood_earlier(spark):
+    rows, labels = corpus(900)
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    calm = " ".join(text for (_, text), (_, toxic) in zip(rows, labels, strict=True) if not toxic and "grob" not in text).split()
+    rude = [f"grob{chr(97 + i)}" for i in range(6)]  # invented, as above
+    apart = [w for i, word in enumerate(rude) for w in [word, *calm[300 * i : 300 * i + 300]]]
+    assert model.score(" ".join(apart)) < 0.5
+    assert model.score(" ".join(apart + rude + calm[:100])) >= 0.7
+    found = max(model.passages(apart + rude + calm[:100]), key=lambda run: run[2])
+    assert found[:2] == (len(apart), len(apart) + len(rude))
+
+
 def test_without_examples_every_text_scores_the_same(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None), (2, "c")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))

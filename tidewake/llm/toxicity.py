@@ -49,10 +49,7 @@ class ToxicityModel:
     offset: float = 0.0
 
     def passages(self, tokens: list[str]) -> list[tuple[int, int, float]]:
-        """All maximal scoring runs as (first word, end exclusive, score).
-
-        A word weighs once; where it is repeated it counts like any other.
-        """
+        """All maximal scoring runs as (first word, end exclusive, score); a word weighs wherever it stands."""
         weight = self.weights.get
         weights = {t: w for t in set(tokens) if (w := weight(t) or weight(stem(t)))}
         if max(weights.values(), default=0) <= 0:
@@ -60,7 +57,7 @@ class ToxicityModel:
         runs: list[list[float]] = []  # start, end, sum before, sum through
         total = 0.0
         for i, token in enumerate(tokens):
-            w = weights.pop(token, -self.drift)
+            w = weights.get(token, -self.drift)
             before, total = total, total + w
             if w <= 0:
                 continue
