@@ -23,6 +23,17 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE) == TEXT
 
 
+def test_lists_tables_and_quotes_stay_beside_long_paragraphs():
+    long = "<p>" + "Words, and more words, follow here. " * 120 + "</p>"
+    parts = "<ul><li>flour<li>two eggs</ul><table><tr><td>oven<td>200</table><blockquote><p>So it was said, once.</p></blockquote><ul><li><a href='/s'>Source</a></ul>"
+    short = ["flour", "two eggs", "oven", "200", "So it was said, once."]
+    menu = "<div><ul><li><a href='/'>Home</a><li><a href='/b'>About</a></ul></div>"
+    for start, end, links in (("<article>", "</article>", ["Source"]), ("<div>", "</div>", []), ("", "", [])):
+        page = f"<html><body>{menu}{start}<h1>Cake</h1>{long}{parts}{long}{end}</body></html>"
+        got = main_text(page).split("\n\n")
+        assert [got[0], *got[2:-1]] == ["Cake", *short, *links]
+
+
 def test_broken_and_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == main_text("<script>x</script>") == ""
     assert main_text("just text, no markup") == "just text, no markup"

@@ -4,14 +4,18 @@ Every block of text has a path of block elements from the root. Over all blocks
 of a path, the text outside links and its punctuation are summed and divided by
 the number of blocks. Each ratio is smoothed over the paths under the same
 element, so that a heading gains from the paragraphs beside it; the two are
-fused into one figure, and paths far below the best one are dropped. Elements
-that mark themselves as menus, adverts, comments and the like count for nothing.
+fused into one figure. Paths far below the best one are dropped, unless they
+stand in the element that holds the content: lists, tables and quotes belong to
+the article however short they are. Elements that mark themselves as menus,
+adverts, comments and the like count for nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,17 +39,31 @@ MARKS = re.compile(
 )
 #: A new element of the key ends an open one of these.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Elements that structure text and so never hold a whole article.
+FLOW = frozenset("blockquote dd details dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody tfoot thead tr ul".split())
 #: Share of the best path's figure below which a path is dropped.
 LEAST = 0.1
+#: Share of the content that the element around it holds.
+MOST = 0.9
+
+
+class Block(NamedTuple):
+    """A run of text without a block element in it."""
+
+    path: tuple[str, ...]
+    text: str
+    plain: int  # characters outside links
+    inside: tuple[int, ...]  # numbers of the elements around it, from the page (0) inwards
 
 
 class _Blocks(HTMLParser):
-    """Collects (path, text, characters outside links) for each block with text."""
+    """Collects each block with text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
-        self.open: list[tuple[str, bool]] = []  # element, whether its text is left out
+        self.blocks: list[Block] = []
+        self.tags = [""]  # of all elements by number
+        self.open: list[tuple[str, bool, int]] = []  # element, whether its text is left out, number
         self.parts: list[str] = []
         self.plain = 0
         self.links = 0
@@ -72,7 +90,8 @@ class _Blocks(HTMLParser):
         left_out = marked or tag in HIDDEN or tag in AROUND or bool(self.open and self.open[-1][1])
         if tag in INLINE:
             self.end_block()
-        self.open.append((tag, left_out))
+        self.open.append((tag, left_out, len(self.tags)))
+        self.tags.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -92,17 +111,17 @@ class _Blocks(HTMLParser):
 
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            self.blocks.append((tuple(t for t, _ in self.open), text, min(self.plain, len(text))))
+            self.blocks.append(Block(tuple(e[0] for e in self.open), text, min(self.plain, len(text)), (0, *(e[2] for e in self.open))))
         self.parts, self.plain = [], 0
 
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、…]")
 
 
-def content_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[str, ...]]:
+def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     """Paths whose fused, smoothed ratios of text and punctuation mark content."""
     sums: dict[tuple[str, ...], list[float]] = {}
-    for path, text, plain in blocks:
+    for path, text, plain, _ in blocks:
         row = sums.setdefault(path, [0, 0, 0])
         row[0] += 1
         row[1] += plain
@@ -122,14 +141,46 @@ def content_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[s
     return {p for p, f in fused.items() if f >= LEAST * best}
 
 
+def article_blocks(blocks: list[Block], tags: list[str]) -> list[Block]:
+    """Blocks on content paths and all others in the element that holds the content.
+
+    That is the innermost ``article`` with most of the content, or else the
+    innermost element with nearly all of it. Outside an ``article``, parts that
+    are nothing but links stay out, and so do divisions of the bare page without content.
+    """
+    kept = content_paths(blocks)
+    content: Counter[int] = Counter()
+    for block in blocks:
+        if block.path in kept:
+            for element in block.inside:
+                content[element] += block.plain
+    if not content[0]:
+        return [b for b in blocks if b.path in kept]
+    articles = [e for e, n in content.items() if tags[e] == "article" and n > content[0] / 2]
+    around = max(articles or (e for e, n in content.items() if tags[e] not in FLOW and n >= MOST * content[0]))
+    # Parts are the elements right below; text of the element itself is a part of its own.
+    parts = [b.inside[b.inside.index(around) :][:2][-1] if around in b.inside else -1 for b in blocks]
+    plain: Counter[int] = Counter()
+    size: Counter[int] = Counter()
+    for block, part in zip(blocks, parts, strict=True):
+        plain[part] += block.plain
+        size[part] += len(block.text)
+
+    def belongs(part: int) -> bool:
+        if part < 0 or articles:
+            return part >= 0
+        return plain[part] >= LEAST * size[part] and (tags[around] not in ("", "html", "body") or tags[part] in FLOW or content[part] > 0)
+
+    return [b for b, part in zip(blocks, parts, strict=True) if b.path in kept or belongs(part)]
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the main text in page order, joined by an empty line; empty if there are none."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    kept = content_paths(parser.blocks)
-    return "\n\n".join(text for path, text, _ in parser.blocks if path in kept)
+    return "\n\n".join(b.text for b in article_blocks(parser.blocks, parser.tags))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
