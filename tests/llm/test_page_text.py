@@ -34,6 +34,15 @@ def test_lists_tables_and_quotes_stay_beside_long_paragraphs():
         assert [got[0], *got[2:-1]] == ["Cake", *short, *links]
 
 
+def test_marked_wrappers_of_the_main_text_stay():
+    text = "One paragraph, with a few words and a comma. " * 8
+    around = '<div class="sidebar"><p>Other news, in short.</p></div><div class="comments"><article><p>' + "I disagree, as ever. " * 90 + "</p></article></div>"
+    for title in ("h1", "h2"):
+        body = f"<{title}>Title</{title}><p>{text}</p>{around}"
+        for page in (f'<div class="content has-sidebar">{body}</div>', f'<form id="all">{body}</form>', f'<form><div id="main-widget">{body}</div></form>{around}'):
+            assert main_text(f"<html><body>{page}<div class='cookies'>We use cookies.</div></body></html>") == f"Title\n\n{text.strip()}"
+
+
 def test_broken_and_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == main_text("<script>x</script>") == ""
     assert main_text("just text, no markup") == "just text, no markup"

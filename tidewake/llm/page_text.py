@@ -7,7 +7,8 @@ element, so that a heading gains from the paragraphs beside it; the two are
 fused into one figure. Paths far below the best one are dropped, unless they
 stand in the element that holds the content: lists, tables and quotes belong to
 the article however short they are. Elements that mark themselves as menus,
-adverts, comments and the like count for nothing.
+adverts, comments and the like count for nothing, unless they are wrapped around
+the main text.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("button canvas datalist head iframe noscript object script select style svg template textarea title".split())
-AROUND = frozenset("aside dialog footer form header menu nav".split())
+AROUND = frozenset("aside dialog footer header menu nav".split())
 #: Words in class, id or role that mark what stands around the article.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|header|masthead"
@@ -37,6 +38,8 @@ MARKS = re.compile(
     r"|newsletter|subscribe|signup|login|search|share|social|related|recommended|pagination|pager)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Marks of text by readers, which may well be longer than the article.
+READERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
 #: A new element of the key ends an open one of these.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Elements that structure text and so never hold a whole article.
@@ -57,13 +60,15 @@ class Block(NamedTuple):
 
 
 class _Blocks(HTMLParser):
-    """Collects each block with text."""
+    """Collects each block with text, also from marked elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.tags = [""]  # of all elements by number
         self.open: list[tuple[str, bool, int]] = []  # element, whether its text is left out, number
+        self.marked: dict[int, bool] = {}  # marked elements and forms by number, whether they hold text by readers
+        self.titled: set[int] = set()  # elements that hold an h1, article or main
         self.parts: list[str] = []
         self.plain = 0
         self.links = 0
@@ -76,10 +81,10 @@ class _Blocks(HTMLParser):
                 self.end_block()
             return
         named = dict(attrs)
-        marked = any(MARKS.search(named.get(k) or "") for k in ("class", "id", "role")) if named and tag not in ("html", "body") else False
-        marked = marked or "hidden" in named
+        marks = " ".join(named.get(k) or "" for k in ("class", "id", "role")) if named and tag not in ("html", "body") else ""
+        marked = tag == "form" or bool(marks and MARKS.search(marks))
         self.links += tag == "a"
-        if tag in INLINE and not marked:
+        if tag in INLINE and not marked and "hidden" not in named:
             return
         if tag not in INLINE:
             self.end_block()
@@ -87,9 +92,14 @@ class _Blocks(HTMLParser):
             ended = ENDS.get(tag, set()) | {"p"}
             while self.open and self.open[-1][0] in ended:
                 self.open.pop()
-        left_out = marked or tag in HIDDEN or tag in AROUND or bool(self.open and self.open[-1][1])
+        left_out = "hidden" in named or tag in HIDDEN or tag in AROUND or bool(self.open and self.open[-1][1])
         if tag in INLINE:
             self.end_block()
+        if marked:
+            self.marked[len(self.tags)] = bool(READERS.search(marks))
+        elif tag in ("h1", "article", "main") and not left_out:
+            # Each reader's comment may be an article of its own.
+            self.titled.update(e[2] for e in self.open if tag != "article" or not self.marked.get(e[2]))
         self.open.append((tag, left_out, len(self.tags)))
         self.tags.append(tag)
 
@@ -115,6 +125,29 @@ class _Blocks(HTMLParser):
         self.parts, self.plain = [], 0
 
 
+def unmarked(blocks: list[Block], marked: dict[int, bool], titled: set[int]) -> list[Block]:
+    """Blocks outside marked elements, where one that holds the main text does not count as marked.
+
+    It has most of the page's text outside links, and either a title or article
+    in it or next to nothing beside it. Marked elements inside it still count.
+    """
+    if not marked:
+        return blocks
+    out = {e for e, readers in marked.items() if readers and e not in titled}
+    rest = [b for b in blocks if out.isdisjoint(b.inside)]
+    total = sum(b.plain for b in rest)
+    held: Counter[int] = Counter()
+    for block in rest:
+        for element in marked.keys() & set(block.inside):
+            held[element] += block.plain
+    out = set(marked)
+    for element in sorted(e for e, n in held.items() if n > total / 2):  # from the outside inwards
+        beside = sum(b.plain for b in rest if element not in b.inside and out.isdisjoint(b.inside))
+        if element in titled or beside < LEAST * held[element]:
+            out.remove(element)
+    return [b for b in rest if out.isdisjoint(b.inside)]
+
+
 _PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、…]")
 
 
@@ -180,7 +213,8 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return "\n\n".join(b.text for b in article_blocks(parser.blocks, parser.tags))
+    blocks = unmarked(parser.blocks, parser.marked, parser.titled)
+    return "\n\n".join(b.text for b in article_blocks(blocks, parser.tags))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
