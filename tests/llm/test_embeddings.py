@@ -61,6 +61,20 @@ def test_nearest_finds_most_true_neighbours(spark):
     assert hits >= 0.9 * 400
 
 
+def test_nearest_finds_neighbours_in_sparse_and_dense_groups(spark):
+    rng = np.random.default_rng(4)
+    dense = rng.standard_normal((6, 32))[rng.integers(0, 6, 3000)] + 0.1 * rng.standard_normal((3000, 32))
+    sparse = rng.standard_normal((4, 32))[rng.integers(0, 4, 1600)] * 0.3 + np.repeat([0.2, 0.3], 800)[:, None] * rng.standard_normal((1600, 32))
+    x = np.concatenate([dense, sparse]).astype(np.float32)
+    ids = np.arange(len(x))
+    rows = spark.createDataFrame([(i, x[i].tolist(), 0) for i in range(len(x))], SCHEMA).repartition(4)
+    found = {}
+    for r in nearest(rows.where("vec_id % 20 = 0"), rows).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    for group in (range(0, 3000, 20), range(3000, 3800, 20), range(3800, 4600, 20)):
+        assert sum(len(found[q] & dict(exact(x, ids, q, 10)).keys()) for q in group) >= 0.9 * 10 * len(group)
+
+
 def test_nearest_of_small_tables_is_complete_with_ties_to_the_smaller_id(spark):
     rows = [(i, [float(i % 3), 1.0], 0) for i in range(7)]
     table = spark.createDataFrame(rows + rows[:2], SCHEMA)

@@ -4,14 +4,17 @@ A hash table projects vectors on a few random Gaussian directions and cuts each
 projection into cells; the cells of a vector together are its bucket. A query
 visits buckets in the order of their estimated chance to hold a neighbour, until
 those chances add up to the wanted share. The candidates of all tables are
-merged and ranked by exact distance.
+merged and ranked by exact distance. Where the k-th of them lies farther off than
+the tables expect, the query visits tables of wider cells, with that distance as
+the one to cover.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,15 +53,19 @@ class Tables:
         directions = rng.standard_normal((self.dim, self.count * self.projections))
         return (vectors @ directions / self.width + rng.random(self.count * self.projections)).reshape(len(vectors), self.count, self.projections)
 
-    def probes(self, at: np.ndarray) -> np.ndarray:
+    def wider(self, level: int) -> Tables:
+        """Other tables, for neighbours ``2 ** level`` times as far off."""
+        return replace(self, radius=self.radius * 2.0**level, seed=self.seed + 1 + level)
+
+    def probes(self, at: np.ndarray, radius: float) -> np.ndarray:
         """Cells to visit from position ``at`` in one table, most promising first.
 
-        A neighbour at the fitted radius lies off the query by a normal step in
+        A neighbour at distance ``radius`` lies off the query by a normal step in
         every projection, which gives each cell its chance of success.
         """
-        reach = math.ceil(4 * self.radius / self.width) + 1
+        reach = math.ceil(4 * radius / self.width) + 1
         cells = np.floor(at)[:, None] + np.arange(-reach, reach + 1)
-        edges = (np.concatenate([cells, cells[:, -1:] + 1], axis=1) - at[:, None]) * self.width / self.radius
+        edges = (np.concatenate([cells, cells[:, -1:] + 1], axis=1) - at[:, None]) * self.width / radius
         below = np.array([[0.5 * (1 + math.erf(x / math.sqrt(2))) for x in line] for line in edges])
         chance = np.diff(below, axis=1)
         grid = np.stack(np.meshgrid(*cells, indexing="ij"), axis=-1).reshape(-1, self.projections)
@@ -66,9 +73,8 @@ class Tables:
         order = np.argsort(-chances, kind="stable")
         return grid[order[: int(np.searchsorted(np.cumsum(chances[order]), self.share)) + 1]]
 
-
-def _bucket(table: int, cells: np.ndarray) -> str:
-    return f"{table}:" + ",".join(str(int(c)) for c in cells)
+    def bucket(self, table: int, cells: np.ndarray) -> str:
+        return f"{self.seed}:{table}:" + ",".join(str(int(c)) for c in cells)
 
 
 def fit_tables(vectors: DataFrame, k: int) -> Tables | None:
@@ -107,7 +113,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     tables = fit_tables(rows, k)
     if tables is None:
         return _ranked(_search(rows.withColumn("bucket", F.lit("")), asked.withColumn("bucket", F.lit("")), k), k)
-    found = cut_lineage(_ranked(_search(_placed(rows, tables, False), _placed(asked, tables, True), k), k))
+    first = _search(_placed(rows, tables), _placed(asked.withColumn("radius", F.lit(tables.radius)), tables), k)
+    found = _search_farther(rows, asked, cut_lineage(_ranked(first, k)), tables, k)
     full = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
     short = cut_lineage(asked.join(full, "vec_id", "left_anti"))
     if short.isEmpty():
@@ -116,21 +123,38 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     return found.join(F.broadcast(short.select(F.col("vec_id").alias("query_id"))), "query_id", "left_anti").union(every)
 
 
-def _placed(rows: DataFrame, tables: Tables, probe: bool) -> DataFrame:
-    """Rows once for each bucket they lie in or, as queries, visit."""
+def _search_farther(rows: DataFrame, asked: DataFrame, found: DataFrame, tables: Tables, k: int) -> DataFrame:
+    """Search again for queries whose k-th found vector is farther off than ``tables`` expect.
+
+    No true neighbour is farther than that vector, so its distance is the one to cover.
+    """
+    level = F.round(F.log2(F.col("score") / tables.radius)).cast("int")
+    far = found.where((F.col("rank") == k) & (F.col("score") > tables.radius))
+    far = cut_lineage(asked.join(far.select(F.col("query_id").alias("vec_id"), F.col("score").alias("radius"), level.alias("level")), "vec_id"))
+    levels = [r["level"] for r in far.select("level").distinct().collect()]  # doublings of a distance, so few
+    if not levels:
+        return found
+    places = reduce(DataFrame.union, [_placed(rows, tables.wider(n)) for n in levels])
+    visits = reduce(DataFrame.union, [_placed(far.where(F.col("level") == n).drop("level"), tables.wider(n)) for n in levels])
+    return cut_lineage(_ranked(found.drop("rank").union(_search(places, visits, k)), k))
+
+
+def _placed(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Rows once for each bucket they lie in or, as queries with a ``radius`` to cover, visit."""
+    probe = "radius" in rows.columns
     schema = T.StructType([*rows.select("vec_id", "embedding").schema, T.StructField("bucket", T.StringType())])
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
         at, take, buckets = tables.project(matrix(batch.column(1))), [], []
         for i, position in enumerate(at):
             for table, own in enumerate(position):
-                for cells in tables.probes(own) if probe else [np.floor(own)]:
+                for cells in tables.probes(own, batch.column(2)[i].as_py()) if probe else [np.floor(own)]:
                     take.append(i)
-                    buckets.append(_bucket(table, cells))
+                    buckets.append(tables.bucket(table, cells))
         taken = batch.take(pa.array(take, pa.int64()))
         return {"vec_id": taken.column(0), "embedding": taken.column(1), "bucket": buckets}
 
-    return map_batches(rows.select("vec_id", "embedding"), schema, work)
+    return map_batches(rows.select("vec_id", "embedding", *["radius"] * probe), schema, work)
 
 
 def _search(rows: DataFrame, asked: DataFrame, k: int) -> DataFrame:
