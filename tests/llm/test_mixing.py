@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tidewake.llm import mixing
 from tidewake.llm.mixing import document_rates, resampled
 
 
@@ -35,6 +36,15 @@ def test_expected_tokens_meet_the_targets(corpus):
     assert known.where("rate is null").count() == 0
 
 
+def test_rare_domain_is_learnt_though_the_sample_misses_it(corpus, monkeypatch):
+    docs, labels = corpus
+    rare = docs.sparkSession.createDataFrame([(5000 + i, "is1 is2 is3 is4") for i in range(3)], "doc_id long, text string")
+    monkeypatch.setattr(mixing, "SAMPLE", 20)
+    known, mix = document_rates(docs.select("doc_id", "text").union(rare), labels.union(rare.selectExpr("doc_id", "'is'")), {"en": 0.5, "fr": 0.2, "de": 0.2, "is": 0.1})
+    assert mix.names == ["de", "en", "fr", "is"]
+    assert known.where("doc_id >= 5000").selectExpr("min(domains[3])").first()[0] > 0.5
+
+
 def test_runs_without_python(corpus):
     known, mix = document_rates(*corpus, keep=("doc_id", "text"))
     plan = resampled(known, mix)._jdf.queryExecution().toString()

@@ -17,13 +17,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewake.workspace import run_dir
 
-#: Most labelled examples the classifier learns from.
+#: Labelled examples the classifier learns from, and how many each domain has at least if there are so many.
 SAMPLE = 20_000
+EACH = 100
 #: Partitions that they are dealt to while it learns.
 PARTS = 12
 #: Features that words are hashed to.
@@ -35,20 +36,20 @@ STEPS = 200
 def with_domains(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, list[str]]:
     """Add ``n_tokens`` (words) and ``domains`` (one posterior for each domain) to documents.
 
-    ``labelled`` has doc_id and domain; at most ``SAMPLE`` of its ids, chosen by
-    a hash, are used, and an id with several domains counts for the first in
-    order. With one domain or none all documents belong to one.
+    ``labelled`` has doc_id and domain. ``SAMPLE`` of its ids, chosen by a hash,
+    are used, and further ones of rare domains, so that none is left out; an id
+    with several domains counts for the first in order. With one domain or none
+    all documents belong to one.
     """
     tokens = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda w: w != "")
-    chosen = (
-        labelled.where("domain is not null and doc_id is not null")
-        .groupBy("doc_id")
-        .agg(F.min(F.col("domain").cast("string")).alias("domain"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(SAMPLE)
-    )
+    ids = labelled.where("domain is not null and doc_id is not null").groupBy("doc_id").agg(F.min(F.col("domain").cast("string")).alias("domain")).cache()
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    place = F.row_number().over(Window.partitionBy("domain").orderBy(*order))
+    each = ids.withColumn("_place", place).where(F.col("_place") <= EACH).drop("_place")
+    chosen = ids.orderBy(*order).limit(SAMPLE).union(each).distinct()
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("domain", tokens.alias("_tokens")).repartition(PARTS).cache()
     names = [r["domain"] for r in examples.groupBy("domain").count().orderBy("domain").collect()]
+    ids.unpersist()
     counted = docs.drop("n_tokens", "domains").withColumn("_tokens", tokens)
     if len(names) < 2:
         examples.unpersist()
