@@ -24,11 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document of the smallest id in each SimHash group; rows without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle=4, bits=4)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.select(*COLUMNS).join(extra, "doc_id", "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null")).select(*COLUMNS)
+    """Keep the document of the smallest id in each SimHash group; rows without an id stay.
+
+    Different texts of one id are documents of their own.
+    """
+    known = docs.where("doc_id is not null").select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row"))
+    groups = simhash.near_duplicates(known.select(F.col("row").alias("doc_id"), "text"), shingle=4, bits=4)
+    named = groups.select(F.col("doc_id").alias("row"), "component_id").join(known.select("row", "doc_id").distinct(), "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    kept = known.join(first, "row", "left_semi").dropDuplicates(["row"])
+    return kept.select(*COLUMNS).union(docs.where("doc_id is null").select(*COLUMNS))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -24,6 +24,14 @@ def test_stages_keep_what_they_should(spark, data_root, scratch, folder):
     assert kept["mixing"].select("doc_id").distinct().count() == kept["secrets"].select("doc_id").distinct().count()
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    texts = {n: " ".join(f"{n}{i}" for i in range(60)) for n in ("red", "blue", "green")}
+    rows = [(1, "red"), (2, "red"), (2, "blue"), (2, "green"), (2, "green"), (3, "blue"), (None, "red")]
+    docs = spark.createDataFrame([(i, texts[n], "en", n, 1) for i, n in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = [(r["doc_id"], r["source"]) for r in pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == [(1, "red"), (2, "blue"), (2, "green"), (None, "red")]
+
+
 def test_stages_take_an_empty_table(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
