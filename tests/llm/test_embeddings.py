@@ -38,6 +38,16 @@ def test_links_equal_all_pairs(spark):
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i, *_ in ODD)
 
 
+def test_few_links_are_missed_in_many_dimensions(spark):
+    rng = np.random.default_rng(3)
+    a, b = rng.standard_normal((2, 3000, 256))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= a * (a * b).sum(axis=1, keepdims=True)
+    b = 0.9301 * a + np.sqrt(1 - 0.9301**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([a, b]))]
+    assert link_vectors(spark.createDataFrame(rows, SCHEMA)).where("n_links = 0").count() <= 2 * 8
+
+
 def exact(x, ids, q, k):
     d = np.sqrt(((x.astype(np.float64) - x[q].astype(np.float64)) ** 2).sum(axis=1))
     return [(int(ids[i]), d[i]) for i in np.lexsort((ids, d)) if i != q][:k]

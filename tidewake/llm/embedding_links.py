@@ -10,6 +10,7 @@ are computed exactly, and only exact values make links.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,21 +24,37 @@ from tidewake.llm.tasks import map_batches, map_stream, pairs_in_runs, smallest_
 from tidewake.llm.vectors import matrix, rotations, unit, usable
 from tidewake.operators.lineage import cut_lineage
 
-#: Hash tables. In 64 dimensions a pair of cosine 0.93 shares a bucket in one
-#: table with a chance of 0.29, so it is missed once in about a thousand times;
-#: pairs of 0.97 are missed once in 200,000.
-TABLES = 20
+#: Chance that a pair right at the threshold shares no bucket; closer pairs are missed far less.
+MISS = 0.001
 #: Half-width of the confidence bound in standard units of the estimate.
 SURE = 4.0
 #: Rows of one bucket that are compared in one piece.
 PIECE = 2048
 
 
-def bucket_keys(units: np.ndarray) -> np.ndarray:
+def table_count(dim: int, threshold: float) -> int:
+    """Hash tables that keep the chance to miss a pair at ``MISS``, whatever the dimension.
+
+    How often a rotation leaves both vectors the same largest coordinate is
+    counted on random pairs at the threshold.
+    """
+    rng, met, n = np.random.default_rng(3), 0, 1024
+    for _ in range(16):
+        a, b = rng.standard_normal((2, n, dim))
+        b -= a * ((a * b).sum(axis=1) / (a * a).sum(axis=1))[:, None]
+        b *= (np.linalg.norm(a, axis=1) / np.maximum(np.linalg.norm(b, axis=1), 1e-300))[:, None]
+        b = threshold * a + math.sqrt(max(0.0, 1 - threshold**2)) * b
+        top = np.abs(a).argmax(axis=1)
+        met += int(((top == np.abs(b).argmax(axis=1)) & (a[np.arange(n), top] * b[np.arange(n), top] > 0)).sum())
+    share = min((max(met, 1) / (16 * n)) ** 2, 1 - 1e-9)
+    return math.ceil(math.log(MISS) / math.log1p(-share))
+
+
+def bucket_keys(units: np.ndarray, tables: int) -> np.ndarray:
     """For each vector its bucket in every table."""
     n, dim = units.shape
-    keys = np.zeros((n, TABLES), np.int64)
-    for k, rotation in enumerate(rotations(dim, 2 * TABLES, 7)):
+    keys = np.zeros((n, tables), np.int64)
+    for k, rotation in enumerate(rotations(dim, 2 * tables, 7)):
         turned = units @ rotation
         top = np.abs(turned).argmax(axis=1)
         keys[:, k // 2] = keys[:, k // 2] * 2 * dim + 2 * top + (turned[np.arange(n), top] > 0)
@@ -97,14 +114,16 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93) -> DataFrame:
 
 def _links(distinct: DataFrame, threshold: float) -> DataFrame:
     """Partial link counts of distinct vectors, and links (a, b) that join what is linked."""
+    first = distinct.select(F.size("embedding")).first()
+    tables = table_count(first[0], threshold) if first else 1
     long = T.LongType()
     placed = T.StructType([T.StructField("id", long), distinct.schema["label"], T.StructField("table", long), T.StructField("key", long)])
 
     def place(batch: pa.RecordBatch) -> dict[str, object]:
-        keys = bucket_keys(unit(matrix(batch.column(2))))
-        rows = np.repeat(np.arange(len(keys)), TABLES)
+        keys = bucket_keys(unit(matrix(batch.column(2))), tables)
+        rows = np.repeat(np.arange(len(keys)), tables)
         take = pa.array(rows)
-        return {"id": batch.column(0).take(take), "label": batch.column(1).take(take), "table": np.tile(np.arange(TABLES), len(keys)), "key": keys.ravel()}
+        return {"id": batch.column(0).take(take), "label": batch.column(1).take(take), "table": np.tile(np.arange(tables), len(keys)), "key": keys.ravel()}
 
     met = map_batches(distinct.select("id", "label", "embedding"), placed, place)
     met = met.select("id", "table", F.xxhash64("label", "table", "key").alias("bucket"))
@@ -124,7 +143,7 @@ def _links(distinct: DataFrame, threshold: float) -> DataFrame:
             ids, own, copies, which, alone = (table[c].to_numpy() for c in ("id", "own", "copies", "table", "alone"))
             labels = np.unique(table["label"].to_numpy(), return_inverse=True)[1]
             units = unit(matrix(table["embedding"]))
-            codes, keys = Codes(units), bucket_keys(units)
+            codes, keys = Codes(units), bucket_keys(units, tables)
             counts, left, right = np.zeros(len(ids)), [], []
             for i, j in pairs_in_runs(table["meeting"].to_numpy(), most=1 << 17):
                 fit = (labels[i] == labels[j]) & (alone[i] | (own[i] != own[j]))
