@@ -9,7 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewake.llm import embedding_links, mixing, neighbours, page_text, repeats, secret_scan, simhash, token_files, toxicity, word_bpe
+from tidewake.llm import (
+    byte_bpe,
+    collocations,
+    embedding_links,
+    mixing,
+    neighbours,
+    page_text,
+    repeats,
+    secret_scan,
+    simhash,
+    token_files,
+    toxicity,
+    word_bpe,
+)
 from tidewake.sources.tables import read_table
 from tidewake.workspace import run_dir
 
@@ -84,6 +97,17 @@ def bpe_round_trip_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def byte_bpe_round_trip_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode and decode every document on the level of bytes: number of ids and digests of the ids and of the decoded bytes."""
+    digests = BPE_DIGESTS | {"decoded_sha256": (T.StringType(), lambda ids, decoded: hashlib.sha256(decoded).hexdigest())}
+    return byte_bpe.encode_and_decode(read_table(spark, tables, "documents"), vocabulary("byte_bpe_50k.tiktoken"), ["doc_id"], digests)
+
+
+def collocations_in_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Phrases of two to five words that stand together more often than chance, for each language."""
+    return collocations.collocations(read_table(spark, tables, "documents"), least=100, longest=5, top=2000)
+
+
 def _held_out() -> Column:
     """A third of all ids, never used to learn labels."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
