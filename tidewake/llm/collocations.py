@@ -38,7 +38,7 @@ SIDE = 1 << 10
 #: From this many pairs on, a tile is counted densely.
 DENSE = SIDE * SIDE // 16
 #: Words whose pairs one task counts together.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 21
 #: Bits (as a power of two) of the filter for items without a number.
 FILTER = 26
 #: Keys of items without a number have this bit set.
@@ -144,35 +144,44 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, pa.Ar
         yield lang.as_py(), coded.indices.to_numpy(), coded.dictionary
 
 
-def _word_keys(lang: str, words: list[str]) -> np.ndarray:
-    """Key of each word; negative for ``_END``."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.array([-1 if w == _END else digest(f"{lang} {w}") >> 2 | _UNRANKED for w in words], np.int64)
+def _word_key(lang: str, word: str) -> int:
+    """Key of a word; negative for ``_END``."""
+    return -1 if word == _END else xxhash.xxh3_64_intdigest(f"{lang} {word}") >> 2 | _UNRANKED
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """Occurrences f of each word of each language, with the word's key."""
+    """Occurrences f of each word of each language."""
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
-        parts = [(lang, np.bincount(places), words.to_pylist()) for lang, places, words in _by_language(batch)]
-        keys = np.concatenate([_word_keys(lang, words) for lang, _, words in parts])
-        real = keys >= 0
+        parts = [(lang, np.bincount(places), words) for lang, places, words in _by_language(batch)]
         return {
-            "lang": pa.array([lang for lang, _, words in parts for _ in words], pa.string()).filter(pa.array(real)),
-            "phrase": pa.array([w for *_, words in parts for w in words], pa.string()).filter(pa.array(real)),
-            "key": keys[real],
-            "f": np.concatenate([f for _, f, _ in parts])[real],
+            "lang": pa.concat_arrays([pa.repeat(lang, len(words)) for lang, _, words in parts]),
+            "phrase": pa.concat_arrays([words for *_, words in parts]),
+            "f": np.concatenate([f for _, f, _ in parts]),
         }
 
-    schema = T.StructType.fromDDL("lang string, phrase string, key long, f long")
-    return map_batches(docs, schema, work).groupBy("lang", "phrase", "key").agg(F.sum("f").alias("f"))
+    counted = map_batches(docs, T.StructType.fromDDL("lang string, phrase string, f long"), work)
+    return counted.where(F.col("phrase") != _END).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+
+
+def _with_keys(words: DataFrame) -> DataFrame:
+    """Add the key of each word (lang, phrase, f)."""
+
+    def work(batch: pa.RecordBatch) -> dict[str, object]:
+        langs, words, f = batch.columns
+        return {"lang": langs, "phrase": words, "f": f, "key": list(map(_word_key, langs.to_pylist(), words.to_pylist()))}
+
+    return map_batches(words, T.StructType.fromDDL("lang string, phrase string, f long, key long"), work)
 
 
 def encode(docs: DataFrame, numbering: Broadcast[Numbering]) -> DataFrame:
     """Texts as sequences of word ids; -1 stands for one or more rare words or ends of pieces."""
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
-        parts = [numbering.value.ids(_word_keys(lang, words.to_pylist()))[places] for lang, places, words in _by_language(batch)]
+        parts = [
+            numbering.value.ids(np.array([_word_key(lang, w) for w in words.to_pylist()], np.int64))[places]
+            for lang, places, words in _by_language(batch)
+        ]
         ids = np.concatenate(parts)
         ids = ids[np.append(True, (ids[1:] >= 0) | (ids[:-1] >= 0))]
         wide = bool(ids.max() >= 1 << 31)
@@ -231,7 +240,14 @@ def count_pairs(sequences: DataFrame, numberings: list[Broadcast[Numbering]], ra
                 sequence = numbering.value.follow(sequence)
             known = (sequence[:-1] >= 0) & (sequence[1:] >= 0)
             left, right, n = count_tiles(sequence[:-1][known], sequence[1:][known], ranked)
-            return {"left": left, "right": right, "key": _pair_keys(left, right, ranked), "f": n}
+            # A cell of the table names its pair, which need not be sent beside it.
+            cell = pa.array((left < ranked) & (right < ranked))
+            return {
+                "key": _pair_keys(left, right, ranked),
+                "left": pc.if_else(cell, None, pa.array(left)),
+                "right": pc.if_else(cell, None, pa.array(right)),
+                "f": n,
+            }
 
         held, size = [], 0
         for batch in batches:
@@ -244,8 +260,10 @@ def count_pairs(sequences: DataFrame, numberings: list[Broadcast[Numbering]], ra
         if held:
             yield counted(held)
 
-    pairs = map_stream(sequences, T.StructType.fromDDL("left long, right long, key long, f long"), work)
-    return pairs.groupBy("left", "right", "key").agg(F.sum("f").alias("f"))
+    pairs = map_stream(sequences, T.StructType.fromDDL("key long, left long, right long, f long"), work)
+    return pairs.groupBy("key", "left", "right").agg(F.sum("f").alias("f")).withColumns(
+        {"left": F.expr(f"coalesce(left, (key - {ranked}) div {ranked})"), "right": F.expr(f"coalesce(right, (key - {ranked}) % {ranked})")}
+    )
 
 
 def _lengthened(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -305,7 +323,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     docs = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     words = stored(count_words(docs), "words")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    frequent = words.where(F.col("f") >= least).withColumns({"starts": F.array("f"), "ends": F.array("f")})
+    frequent = stored(_with_keys(words.where(F.col("f") >= least)), "frequent").withColumns({"starts": F.array("f"), "ends": F.array("f")})
     numbering = number(frequent, ranked)
     sequences = stored(encode(docs, numbering), "sequences")
     numberings: list[Broadcast[Numbering]] = []
