@@ -38,7 +38,7 @@ SIDE = 1 << 10
 #: From this many pairs on, a tile is counted densely.
 DENSE = SIDE * SIDE // 16
 #: Words whose pairs one task counts together.
-TOGETHER = 1 << 21
+TOGETHER = 1 << 20
 #: Bits (as a power of two) of the filter for items without a number.
 FILTER = 26
 #: Keys of items without a number have this bit set.
