@@ -3,20 +3,39 @@
 ``EntropyDiscretizer.fit`` imputes medians, labels CO2 surges, finds entropy
 cuts (or quantile cuts when the label has one class) and returns an
 ``EntropyDiscretizerModel`` whose ``transform`` adds the ``<col>_bin``
-columns. The fitted model is a small table that can be stored and reloaded.
+columns. The fitted model can be saved alone or in a pipeline, or kept as a
+small table.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewake.operators.binning import BIN_FEATURES, BinSpec, apply_bins, fit_binning, model_frame, specs_from_frame
 
 
+class Fitted(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """A model whose fitted values are one JSON parameter, which Spark ML saves and loads with the others."""
+
+    fitted = Param(Params._dummy(), "fitted", "fitted values as JSON", typeConverter=TypeConverters.toString)
+
+    def __init__(self, values: object = None):
+        super().__init__()
+        if values is not None:
+            self._set(fitted=json.dumps(values))
+
+    @property
+    def values(self):
+        return json.loads(self.getOrDefault(self.fitted))
+
+
 class _DiscretizerParams(HasInputCols):
     labelCol = Param(Params._dummy(), "labelCol", "column whose upper quantile defines the label",
                      typeConverter=TypeConverters.toString)
@@ -47,10 +66,13 @@ class EntropyDiscretizer(Estimator, _DiscretizerParams):
         return self._copyValues(EntropyDiscretizerModel(fit.specs))
 
 
-class EntropyDiscretizerModel(Model, _DiscretizerParams):
+class EntropyDiscretizerModel(Fitted, _DiscretizerParams):
     def __init__(self, specs: list[BinSpec] | None = None):
-        super().__init__()
-        self.specs = list(specs or [])
+        super().__init__(None if specs is None else [[s.feature, s.method, s.fill_value, list(s.cuts)] for s in specs])
+
+    @property
+    def specs(self) -> list[BinSpec]:
+        return [BinSpec(feature, method, fill, tuple(cuts)) for feature, method, fill, cuts in self.values]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return apply_bins(dataset, self.specs)

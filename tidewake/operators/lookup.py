@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension table that is broadcast to every task.
+#: Largest table that is broadcast to every task, in bytes.
+BROADCAST_BYTES = 128 << 20
+#: Most keys of a batch that are broadcast to find those already stored.
 BROADCAST_MAX_ROWS = 100_000
 #: Most rows of a table that are compiled into a per-row ``explode``.
 SPREAD_MAX_ROWS = 10_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave the join to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def table_bytes(df: DataFrame) -> int:
+    """Size of a table of plain columns as rows in memory: eight bytes a column, and the texts."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() in ("string", "binary")]
+    row = sum(texts, F.lit(16 + 8 * len(df.columns))).cast("long")
+    return df.agg(F.sum(row).alias("bytes")).first()["bytes"] or 0
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its measured size is small; otherwise leave the join to the planner."""
+    return F.broadcast(df) if table_bytes(df) <= max_bytes else df
 
 
 def without_present_keys(

@@ -145,7 +145,7 @@ def weather_emission_profile(spark: SparkSession, tables: str) -> DataFrame:
 
     Weather is that of the nearest daily grid point within 20 km, in six bins by quantiles.
     """
-    feats = materialize_features(spark, tables, run_dir(spark, "weather_profile"))
+    feats = materialize_features(spark, tables, run_dir(spark, "weather_profile"), exact_weather=False)
     feats = cut_lineage(with_nearest_daily_weather(feats, read_table(spark, tables, "weather_daily")))
     fit = fit_binning(feats, ("wind_speed_m_s", "precip_mm_per_h"), force_method="quantile")
     return (

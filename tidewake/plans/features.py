@@ -33,36 +33,39 @@ class FeatureBuild:
     quarantine: DataFrame
 
 
-def build_features(reports: DataFrame, pings: DataFrame, weather: DataFrame) -> FeatureBuild:
+def build_features(reports: DataFrame, pings: DataFrame, weather: DataFrame | None) -> FeatureBuild:
     """Join parsed reports with voyage-days and exact-match daily weather; add EEOI.
 
     Every parsed report row joins each voyage-day of its (imo, voyage_id); a
     report without positions appears once with nulls. Weather joins on the day
-    and the exact median position. Reports whose measures do not parse are
+    and the exact median position, where it is given. Reports whose measures do not parse are
     returned separately as quarantine.
     """
     reports = require_columns(normalize_columns(reports))
     parsed, quarantine = parse_measures(reports)
     days = voyage_day_rollup(pings)
-    joined = join_weather_exact(join_voyage_days(parsed, days), weather)
+    joined = join_voyage_days(parsed, days)
+    if weather is not None:
+        joined = join_weather_exact(joined, weather)
     feats = joined.withColumn("eeoi", eeoi(F.col("co2_kg"), F.col("payload_tonnes"), F.col("distance_nm")))
     extra = [c for c in feats.columns if c not in FEATURE_COLUMNS]
     ordered = [c for c in FEATURE_COLUMNS if c in feats.columns] + extra
     return FeatureBuild(feats.select(ordered), quarantine)
 
 
-def materialize_features(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def materialize_features(spark: SparkSession, tables: str, out: str | None = None, exact_weather: bool = True) -> DataFrame:
     """Build the feature table from a table folder, write it as Parquet, return the written table.
 
     Reading the written table back cuts the lineage, so the many statistics
     passes of binning, mining and clustering scan Parquet instead of re-running
-    the joins.
+    the joins. Without ``exact_weather`` the table has no weather columns, for
+    jobs that attach it in another way.
     """
     out = out or run_dir(spark, "features")
     fb = build_features(
         read_table(spark, tables, "mrv_reports"),
         read_table(spark, tables, "ais_positions"),
-        read_table(spark, tables, "weather_daily"),
+        read_table(spark, tables, "weather_daily") if exact_weather else None,
     )
     sinks.write_parquet(fb.quarantine, f"{out}/quarantine")
     sinks.write_parquet(fb.features, f"{out}/features")
