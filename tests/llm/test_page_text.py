@@ -1,5 +1,7 @@
 """Main text of small made-up pages."""
 
+import time
+
 from tidewake.llm.page_text import extract_text, main_text
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style><script>var a = "<p>no</p>";</script></head><body>
@@ -43,6 +45,19 @@ def test_marked_wrappers_of_the_main_text_stay():
             assert main_text(f"<html><body>{page}<div class='cookies'>We use cookies.</div></body></html>") == f"Title\n\n{text.strip()}"
 
 
+def test_title_in_the_header_of_an_article_stays():
+    text = "One paragraph, with a few words and a comma. " * 8
+    page = f"<header><h1>Site</h1></header><article><header><h1>Title</h1><p>By me, today.</p></header><p>{text}</p></article>"
+    assert main_text(page) == f"Title\n\n{text.strip()}"
+
+
+def test_time_grows_with_length():
+    begin = time.monotonic()
+    for piece in ("<div>x", "<div class=sidebar>x", "<div><h1>x", "<section></p>x</b>", "<div class=menu><article>x, y"):
+        main_text(piece * 20_000)
+    assert time.monotonic() - begin < 20
+
+
 def test_broken_and_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == main_text("<script>x</script>") == ""
     assert main_text("just text, no markup") == "just text, no markup"

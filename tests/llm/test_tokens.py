@@ -9,7 +9,8 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from tidewake.llm.token_files import CHECKSUM, IDS, read_token_files, write_token_files
+from tidewake.llm import token_files
+from tidewake.llm.token_files import CHECKSUM, IDS, library_encoder, read_token_files, write_token_files
 from tidewake.llm.word_bpe import encode_and_decode, word_bpe
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -70,6 +71,23 @@ def test_token_files_round_trip(spark, texts, scratch):
     assert sorted(r["doc_id"] for r in some) == [7, 7, 14]
 
 
+def test_long_white_space_is_encoded_like_other_text():
+    text = " " * 1_000_000 + "end\n" + "\t" * 50_000
+    assert library_encoder(BYTES).encode(text).tolist() == Tokenizer.from_file(BYTES).encode(text, add_special_tokens=False).ids
+
+
+def test_addresses_of_object_stores():
+    class Store:
+        @staticmethod
+        def from_uri(uri):
+            return uri, ""
+
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(token_files.fs, "FileSystem", Store)
+        assert token_files._store("s3a://bucket/ids")[0] == "s3://bucket/ids"
+        assert token_files._store("/shared/ids")[0] == "/shared/ids"
+
+
 def test_any_reader_can_decompress_a_file_and_damage_is_noticed(spark, scratch):
     docs = spark.createDataFrame([(1, "one text"), (2, "another text")], "doc_id long, text string").coalesce(1)
     write_token_files(docs, f"{scratch}/ids", BYTES).write.parquet(f"{scratch}/files")

@@ -1,6 +1,7 @@
 """Toxic passages by definition, and accuracy on rows not learnt from."""
 
 import random
+import time
 
 from tidewake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, words
 
@@ -32,6 +33,14 @@ def test_linear_scan_finds_all_maximal_runs():
         assert all(abs(g[2] - w[2]) < 1e-9 for g, w in zip(got, want, strict=True))
 
 
+def test_time_grows_with_length():
+    # One heavy word in 26, so that no run takes in an earlier one.
+    tokens = ["heavy", *["calm"] * 25] * 16_000
+    begin = time.monotonic()
+    assert len(ToxicityModel({"heavy": 1.0}, 0.05, 1.0, 1.0).passages(tokens)) == 16_000
+    assert time.monotonic() - begin < 5
+
+
 def corpus(n):
     # Invented words stand for insults; nothing here is real speech.
     rng = random.Random(8)

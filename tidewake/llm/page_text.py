@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -31,6 +32,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("button canvas datalist head iframe noscript object script select style svg template textarea title".split())
 AROUND = frozenset("aside dialog footer header menu nav".split())
+TITLES = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in class, id or role that mark what stands around the article.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|header|masthead"
@@ -53,22 +55,34 @@ MOST = 0.9
 class Block(NamedTuple):
     """A run of text without a block element in it."""
 
-    path: tuple[str, ...]
+    element: int  # number of the innermost element around it
     text: str
     plain: int  # characters outside links
-    inside: tuple[int, ...]  # numbers of the elements around it, from the page (0) inwards
+
+
+#: What becomes of text in an element: kept, left out, or left out but for headings.
+KEPT, LEFT_OUT, HEADINGS = range(3)
 
 
 class _Blocks(HTMLParser):
-    """Collects each block with text, also from marked elements."""
+    """Collects each block with text, also from marked elements.
+
+    Elements are numbered in page order, the page itself being 0, and know
+    the element around them, so that sums over all that an element holds take
+    one pass from the last to the first.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.tags = [""]  # of all elements by number
-        self.open: list[tuple[str, bool, int]] = []  # element, whether its text is left out, number
+        self.tags = [""]
+        self.around = [0]
+        self.paths = [0]  # number of each element's tag path
+        self.path_numbers: dict[tuple[int, str], int] = {}
+        self.open: list[tuple[str, int, int]] = []  # element, what becomes of its text, number
+        self.n_open: Counter[str] = Counter()
         self.marked: dict[int, bool] = {}  # marked elements and forms by number, whether they hold text by readers
-        self.titled: set[int] = set()  # elements that hold an h1, article or main
+        self.titles: list[int] = []  # h1, article and main elements
         self.parts: list[str] = []
         self.plain = 0
         self.links = 0
@@ -86,34 +100,49 @@ class _Blocks(HTMLParser):
         self.links += tag == "a"
         if tag in INLINE and not marked and "hidden" not in named:
             return
+        self.end_block()
         if tag not in INLINE:
-            self.end_block()
             self.links = 0
             ended = ENDS.get(tag, set()) | {"p"}
             while self.open and self.open[-1][0] in ended:
-                self.open.pop()
-        left_out = "hidden" in named or tag in HIDDEN or tag in AROUND or bool(self.open and self.open[-1][1])
-        if tag in INLINE:
-            self.end_block()
+                self.leave(len(self.open) - 1)
+        fate = self.open[-1][1] if self.open else KEPT
+        if fate == HEADINGS and tag in TITLES:
+            fate = KEPT
+        if "hidden" in named or tag in HIDDEN:
+            fate = LEFT_OUT
+        elif tag in AROUND and fate != LEFT_OUT:
+            # The header of an article holds its title.
+            fate = HEADINGS if tag == "header" and self.n_open["article"] else LEFT_OUT
+        number = len(self.tags)
         if marked:
-            self.marked[len(self.tags)] = bool(READERS.search(marks))
-        elif tag in ("h1", "article", "main") and not left_out:
-            # Each reader's comment may be an article of its own.
-            self.titled.update(e[2] for e in self.open if tag != "article" or not self.marked.get(e[2]))
-        self.open.append((tag, left_out, len(self.tags)))
+            self.marked[number] = bool(READERS.search(marks))
+        elif tag in ("h1", "article", "main") and fate == KEPT:
+            self.titles.append(number)
+        outer = self.open[-1][2] if self.open else 0
+        self.open.append((tag, fate, number))
+        self.n_open[tag] += 1
         self.tags.append(tag)
+        self.around.append(outer)
+        self.paths.append(self.path_numbers.setdefault((self.paths[outer], tag), len(self.path_numbers) + 1))
+
+    def leave(self, first: int) -> None:
+        """Close open elements from the one at ``first`` inwards."""
+        self.n_open.subtract(e[0] for e in self.open[first:])
+        del self.open[first:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.end_block()
-                del self.open[i:]
-                return
+        if self.n_open[tag] > 0:
+            self.end_block()
+            first = len(self.open) - 1
+            while self.open[first][0] != tag:
+                first -= 1
+            self.leave(first)
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][1]:
+        if self.open and self.open[-1][1] != KEPT:
             return
         self.parts.append(data)
         if not self.links:
@@ -121,100 +150,133 @@ class _Blocks(HTMLParser):
 
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            self.blocks.append(Block(tuple(e[0] for e in self.open), text, min(self.plain, len(text)), (0, *(e[2] for e in self.open))))
+            self.blocks.append(Block(self.open[-1][2] if self.open else 0, text, min(self.plain, len(text))))
         self.parts, self.plain = [], 0
 
-
-def unmarked(blocks: list[Block], marked: dict[int, bool], titled: set[int]) -> list[Block]:
+    def held(self, blocks: Iterable[Block]) -> list[int]:
+        """Characters outside links that each element holds."""
+        sums = [0] * len(self.tags)
+        for block in blocks:
+            sums[block.element] += block.plain
+        return self.summed(sums)
+
+    def summed(self, values: list[int]) -> list[int]:
+        """Values of elements added up over all that is in them."""
+        for e in range(len(values) - 1, 0, -1):
+            values[self.around[e]] += values[e]
+        return values
+
+    def within(self, elements: Container[int]) -> list[int]:
+        """The innermost of some elements around (or equal to) each element; -1 where there is none."""
+        found = [0 if 0 in elements else -1]
+        for e in range(1, len(self.tags)):
+            found.append(e if e in elements else found[self.around[e]])
+        return found
+
+    def titled(self) -> set[int]:
+        """Elements that hold an h1, article or main; each reader's comment may be an article of its own."""
+        holds, articles = [0] * len(self.tags), [0] * len(self.tags)
+        for e in self.titles:
+            (articles if self.tags[e] == "article" else holds)[self.around[e]] += 1
+        self.summed(holds)
+        self.summed(articles)
+        return {e for e in range(len(self.tags)) if holds[e] or articles[e] and not self.marked.get(e)}
+
+
+def unmarked(page: _Blocks) -> list[Block]:
     """Blocks outside marked elements, where one that holds the main text does not count as marked.
 
     It has most of the page's text outside links, and either a title or article
     in it or next to nothing beside it. Marked elements inside it still count.
     """
-    if not marked:
-        return blocks
-    out = {e for e, readers in marked.items() if readers and e not in titled}
-    rest = [b for b in blocks if out.isdisjoint(b.inside)]
-    total = sum(b.plain for b in rest)
-    held: Counter[int] = Counter()
+    if not page.marked:
+        return page.blocks
+    titled = page.titled()
+    by_readers = page.within({e for e, readers in page.marked.items() if readers and e not in titled})
+    rest = [b for b in page.blocks if by_readers[b.element] < 0]
+    held = page.held(rest)
+    # Elements with more than half of the text lie in each other, numbered from the outside inwards.
+    wrappers = sorted(e for e in page.marked if held[e] > held[0] / 2)
+    others = page.within(page.marked.keys() - set(wrappers))
+    innermost = page.within(set(wrappers))
+    own: Counter[int] = Counter()  # text in each wrapper but in no smaller one, and outside all of them
     for block in rest:
-        for element in marked.keys() & set(block.inside):
-            held[element] += block.plain
-    out = set(marked)
-    for element in sorted(e for e, n in held.items() if n > total / 2):  # from the outside inwards
-        beside = sum(b.plain for b in rest if element not in b.inside and out.isdisjoint(b.inside))
+        if others[block.element] < 0:
+            own[innermost[block.element]] += block.plain
+    out, beside, outer = set(page.marked), own[-1], True
+    for element in wrappers:
         if element in titled or beside < LEAST * held[element]:
             out.remove(element)
-    return [b for b in rest if out.isdisjoint(b.inside)]
+        else:
+            outer = False  # all that it holds is left out
+        beside += own[element] if outer else 0
+    left_out = page.within(out)
+    return [b for b in rest if left_out[b.element] < 0]
 
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、…]")
 
 
-def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
-    """Paths whose fused, smoothed ratios of text and punctuation mark content."""
-    sums: dict[tuple[str, ...], list[float]] = {}
-    for path, text, plain, _ in blocks:
-        row = sums.setdefault(path, [0, 0, 0])
+def content_paths(page: _Blocks, blocks: list[Block]) -> set[int]:
+    """Numbers of the paths whose fused, smoothed ratios of text and punctuation mark content."""
+    sums: dict[int, list[int]] = {}  # blocks, text, punctuation, path around it
+    for element, text, plain in blocks:
+        row = sums.setdefault(page.paths[element], [0, 0, 0, page.paths[page.around[element]] if element else -1])
         row[0] += 1
         row[1] += plain
         row[2] += len(_PUNCTUATION.findall(text)) if plain else 0
-    ratios = {p: (t / n, c / n) for p, (n, t, c) in sums.items()}
+    ratios = {p: (t / n, c / n, outer) for p, (n, t, c, outer) in sums.items()}
     # Each path is averaged with the best one under the same element.
-    under: dict[tuple[str, ...], list[float]] = {}
-    for path, (t, c) in ratios.items():
-        best_near = under.setdefault(path[:-1], [0, 0])
+    under: dict[int, list[float]] = {}
+    for t, c, outer in ratios.values():
+        best_near = under.setdefault(outer, [0, 0])
         best_near[:] = max(best_near[0], t), max(best_near[1], c)
     fused = {}
-    for path, (t, c) in ratios.items():
-        near = under[path[:-1]]
+    for path, (t, c, outer) in ratios.items():
+        near = under[outer]
         t, c = (t + near[0]) / 2, (c + near[1]) / 2
         fused[path] = (t * (1 + c)) ** 0.5
     best = max(fused.values(), default=0)
     return {p for p, f in fused.items() if f >= LEAST * best}
 
 
-def article_blocks(blocks: list[Block], tags: list[str]) -> list[Block]:
+def article_blocks(page: _Blocks, blocks: list[Block]) -> list[Block]:
     """Blocks on content paths and all others in the element that holds the content.
 
     That is the innermost ``article`` with most of the content, or else the
     innermost element with nearly all of it. Outside an ``article``, parts that
     are nothing but links stay out, and so do divisions of the bare page without content.
     """
-    kept = content_paths(blocks)
-    content: Counter[int] = Counter()
-    for block in blocks:
-        if block.path in kept:
-            for element in block.inside:
-                content[element] += block.plain
+    tags = page.tags
+    kept = content_paths(page, blocks)
+    content = page.held(b for b in blocks if page.paths[b.element] in kept)
     if not content[0]:
-        return [b for b in blocks if b.path in kept]
-    articles = [e for e, n in content.items() if tags[e] == "article" and n > content[0] / 2]
-    around = max(articles or (e for e, n in content.items() if tags[e] not in FLOW and n >= MOST * content[0]))
+        return [b for b in blocks if page.paths[b.element] in kept]
+    articles = [e for e, n in enumerate(content) if tags[e] == "article" and n > content[0] / 2]
+    around = max(articles or (e for e, n in enumerate(content) if tags[e] not in FLOW and n >= MOST * content[0]))
     # Parts are the elements right below; text of the element itself is a part of its own.
-    parts = [b.inside[b.inside.index(around) :][:2][-1] if around in b.inside else -1 for b in blocks]
+    parts = page.within({e for e in range(len(tags)) if e == around or e and page.around[e] == around})
     plain: Counter[int] = Counter()
     size: Counter[int] = Counter()
-    for block, part in zip(blocks, parts, strict=True):
-        plain[part] += block.plain
-        size[part] += len(block.text)
+    for block in blocks:
+        plain[parts[block.element]] += block.plain
+        size[parts[block.element]] += len(block.text)
 
     def belongs(part: int) -> bool:
         if part < 0 or articles:
             return part >= 0
         return plain[part] >= LEAST * size[part] and (tags[around] not in ("", "html", "body") or tags[part] in FLOW or content[part] > 0)
 
-    return [b for b, part in zip(blocks, parts, strict=True) if b.path in kept or belongs(part)]
+    return [b for b in blocks if page.paths[b.element] in kept or belongs(parts[b.element])]
 
 
 def main_text(html: str | None) -> str:
     """Blocks of the main text in page order, joined by an empty line; empty if there are none."""
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    blocks = unmarked(parser.blocks, parser.marked, parser.titled)
-    return "\n\n".join(b.text for b in article_blocks(blocks, parser.tags))
+    page = _Blocks()
+    page.feed(html or "")
+    page.close()
+    page.end_block()
+    return "\n\n".join(b.text for b in article_blocks(page, unmarked(page)))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -15,16 +15,18 @@ file, and only files listed in the returned table count.
 
 from __future__ import annotations
 
-import json
+import os
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
+import regex
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -32,9 +34,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
+from tidewake.llm.byte_bpe import PATTERN, REMEMBERED_PIECES
 from tidewake.llm.tasks import map_stream
-from tidewake.llm.word_bpe import byte_symbols
 
 IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 #: Gap in signed 64-bit ids that stands for a null document id.
@@ -50,19 +53,44 @@ FILES = T.StructType(
 )
 
 
-@lru_cache(maxsize=2)
-def byte_bpe(path: str) -> tiktoken.Encoding:
-    """Encoder of a byte-level vocabulary in the JSON form of ``tokenizers``.
+class LibraryEncoder(dict):
+    """The ``tokenizers`` library on the pieces of a text; as a dict it maps each piece seen so far to its ids.
 
-    ``tiktoken`` gives the same ids as that library several times faster.
+    A byte-level vocabulary encodes each piece by itself, so a piece needs the
+    library only once. Texts with special tokens in them are left to it whole.
     """
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    to_byte = {s: b for b, s in enumerate(byte_symbols())}
-    ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    return tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+    def __init__(self, path: str) -> None:
+        super().__init__()
+        self.library = Tokenizer.from_file(path)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.size = self.library.get_vocab_size()
+        self.split = regex.compile(PATTERN)
+
+    def encode(self, text: str) -> np.ndarray:
+        if any(s in text for s in self.special):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.int64)
+        pieces = self.split.findall(text)
+        distinct = set(pieces)
+        if len(self) + len(distinct) > REMEMBERED_PIECES:
+            self.clear()
+        new = list(distinct.difference(self))
+        self.update(zip(new, (e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        return np.array(list(chain.from_iterable(map(self.__getitem__, pieces))), np.int64)
+
+
+@lru_cache(maxsize=2)
+def library_encoder(path: str) -> LibraryEncoder:
+    """The encoder of one vocabulary file, loaded once in each Python worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
+    return LibraryEncoder(path)
+
+
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder; Hadoop's names for S3 are understood too."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0) -> DataFrame:
@@ -81,17 +109,17 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
-        encoder = byte_bpe(vocabulary)
-        width = 2 if max(encoder.max_token_value, end_id) < 1 << 16 else 4
+        encoder = library_encoder(vocabulary)
+        width = 2 if max(encoder.size - 1, end_id) < 1 << 16 else 4
         end = np.array([end_id], f"<u{width}")
         pack = zstandard.ZstdCompressor().compress
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         path = f"{root}/{uuid.uuid4().hex}.zst"
         doc_ids: list[int] = []
         table, n_tokens, out = bytearray(), 0, None
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = encoder.encode(text.as_py() or "")
                 plain = np.concatenate([ids.astype(end.dtype), end]).tobytes()
                 frame = pack(plain)
                 if out is None:
@@ -168,7 +196,7 @@ def read_token_files(
     schema = T.StructType([*fields, *(T.StructField(c, t) for c, (t, _) in results.items())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = _store(folder)
         for batch in batches:
             for row in batch.to_pylist():
                 file = TokenFile(store, row["path"])

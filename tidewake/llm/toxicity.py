@@ -54,25 +54,25 @@ class ToxicityModel:
         weights = {t: w for t in set(tokens) if (w := weight(t) or weight(stem(t)))}
         if max(weights.values(), default=0) <= 0:
             return []
-        runs: list[list[float]] = []  # start, end, sum before, sum through
+        runs: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum through, nearest lower run
         total = 0.0
         for i, token in enumerate(tokens):
             w = weights.get(token, -self.drift)
             before, total = total, total + w
             if w <= 0:
                 continue
-            run = [i, i + 1, before, total]
+            start, j = i, len(runs) - 1
             while True:
-                # The nearest earlier run that starts lower; lighter ones between are passed over.
-                j = len(runs) - 1
-                while j >= 0 and runs[j][2] >= run[2]:
-                    j -= 1
-                if j < 0 or runs[j][3] >= run[3]:
-                    runs.append(run)
+                # The nearest earlier run that starts lower; each run knows its own, so none between is looked at.
+                while j >= 0 and runs[j][2] >= before:
+                    j = runs[j][4]
+                if j < 0 or runs[j][3] >= total:
+                    runs.append((start, i + 1, before, total, j))
                     break
-                run = [runs[j][0], run[1], runs[j][2], run[3]]
+                start, _, before, _, lower = runs[j]
                 del runs[j:]
-        return [(int(a), int(b), r - l) for a, b, l, r in runs]
+                j = lower
+        return [(a, b, r - l) for a, b, l, r, _ in runs]
 
     def evidence(self, tokens: list[str]) -> float:
         """Evidence of all runs together: minus the log of each one's chance in clean text, summed and put on a log scale."""
