@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidewake.operators import ingest
 from tidewake.operators.rollup import voyage_day_rollup
 from tidewake.streaming.jobs import stream_voyage_day_rollup_into
-from tidewake.streaming.reports import incremental_merge
+from tidewake.streaming.reports import _commits, incremental_merge
 from tidewake.sources import tables as readers
 from tidewake.sources.reports import latest_reports, normalize_columns, parse_measures
 
@@ -76,9 +76,23 @@ def test_merge_takes_in_later_days_and_late_rows(spark, tiny, scratch):
     reports = spark.read.parquet(f"{tiny}/mrv_reports.parquet")
     days = [r[0] for r in reports.select(F.to_date("submitted_at").alias("d")).distinct().orderBy("d").collect()]
     early = reports.where(F.to_date("submitted_at") <= F.lit(days[2])).where("report_id % 2 = 0")
-    assert _rows(incremental_merge(spark, early, scratch, parts=4)) == _latest(early)
+    assert _rows(incremental_merge(spark, early, scratch, part_rows=5)) == _latest(early)
     some = reports.where(F.to_date("submitted_at") <= F.lit(days[5]))
-    assert _rows(incremental_merge(spark, some, scratch)) == _latest(some)
+    assert _rows(incremental_merge(spark, some, scratch, part_rows=2)) == _latest(some)
+    assert _rows(incremental_merge(spark, reports, scratch)) == _latest(reports)
+    layouts = [r["of"] for r in _commits(spark, f"{scratch}/commits")]
+    assert layouts == sorted(layouts) and layouts[-1] > layouts[0]
+
+
+def test_merge_resumes_after_a_stop_within_the_commit_record(spark, tiny, scratch):
+    reports = spark.read.parquet(f"{tiny}/mrv_reports.parquet")
+    days = [r[0] for r in reports.select(F.to_date("submitted_at").alias("d")).distinct().orderBy("d").limit(2).collect()]
+    reports = reports.where(F.to_date("submitted_at").isin(days))
+    incremental_merge(spark, reports, scratch, max_batches=1)
+    # What a stop leaves behind: the hidden file that would have become the record.
+    with open(os.path.join(scratch, "commits", ".stopped"), "w") as f:
+        f.write('{"seq": 1, "da')
+    assert _rows(incremental_merge(spark, reports, scratch)) == _latest(reports)
 
 
 def test_merge_resumes_after_a_stop_at_any_write(spark, tiny, scratch, monkeypatch):
@@ -99,7 +113,7 @@ def test_merge_resumes_after_a_stop_at_any_write(spark, tiny, scratch, monkeypat
 
             m.setattr(merge, stopped, fail)
             with pytest.raises(InterruptedError):
-                incremental_merge(spark, reports, f"{scratch}/{stopped}", parts=4)
+                incremental_merge(spark, reports, f"{scratch}/{stopped}", part_rows=40)
         assert _rows(incremental_merge(spark, reports, f"{scratch}/{stopped}")) == _latest(reports)
 
 

@@ -213,7 +213,7 @@ def grouped_exact_quantiles(
     max_passes: int = 200,
     direct_max_rows: int = 1_000_000,
 ) -> DataFrame:
-    """Exact, numpy-interpolated quantiles of ``value`` per group, for groups of any size.
+    """Exact, linearly interpolated quantiles of ``value`` per group, for groups of any size.
 
     Spark's ``percentile`` merges a whole group's distinct values in one task,
     which fails for a group of hundreds of millions of rows. Here every group's
@@ -290,10 +290,8 @@ def grouped_exact_quantiles(
     cols = []
     for name, q in qs.items():
         pos = (F.col("_n") - 1) * F.lit(float(q))
-        r_lo = F.floor(pos).cast("long")
-        t = pos - r_lo
-        a = F.element_at(F.col("_m"), r_lo)
-        b = F.element_at(F.col("_m"), F.least(r_lo + 1, F.col("_n") - 1))
-        diff = b - a
-        cols.append(F.when(t >= 0.5, b - diff * (1 - t)).otherwise(a + diff * t).alias(name))
+        r_lo, r_hi = F.floor(pos).cast("long"), F.ceil(pos).cast("long")
+        a, b = F.element_at(F.col("_m"), r_lo), F.element_at(F.col("_m"), r_hi)
+        # The very formula of ``percentile``, so that a group's size never shows in its result.
+        cols.append(F.when(a == b, a).otherwise((r_hi - pos) * a + (pos - r_lo) * b).alias(name))
     return out.select(*keys, *cols)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewake.functions.geo import KM_PER_NM, haversine_km
 from tidewake.functions.time import utc_date
 from tidewake.operators.lineage import cut_lineage
+from tidewake.operators.nearby import with_nearest
 from tidewake.operators.quality import distinct_pings
 from tidewake.operators.rollup import ROLLUP_KEYS, voyage_day_rollup
 from tidewake.operators.spatial import nearest, nearest_within
@@ -56,19 +57,13 @@ def ping_weather_nearest(
         "ping_id", "lat", "lon", "timestamp"
     )
     weather = read_table(spark, tables, "weather_hourly")
-    hit = nearest_within(
-        pings, weather, ["ping_id"], WEATHER_COLS, WEATHER_ORDER, max_km,
-        time=("timestamp", "valid_time", max_minutes), keep_unmatched=True,
-    )
-    return hit.select(
-        "ping_id",
-        F.col("m.valid_time").alias("valid_time"),
-        F.col("m.wind_speed_m_s").alias("wind_speed_m_s"),
-        F.col("m.precip_mm_per_h").alias("precip_mm_per_h"),
-        F.col("m.wave_height_m").alias("wave_height_m"),
-        "distance_km",
-        "gap_minutes",
+    measured = [c for c in WEATHER_COLS if c not in ("lat", "lon")]
+    # Overlapping extracts repeat grid rows.
+    points = weather.groupBy("valid_time", "lat", "lon").agg(*(F.max(c).alias(c) for c in measured if c != "valid_time"))
+    near = with_nearest(
+        pings, points, measured, WEATHER_ORDER, max_km, time=("timestamp", "valid_time", max_minutes)
     )
+    return near.select("ping_id", *(F.col(f"near.{c}") for c in [*measured, "distance_km", "gap_minutes"]))
 
 
 def enrich_voyage_days_spatiotemporal(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,8 +26,8 @@ from tidewake.sources.reports import latest_reports, normalize_columns, parse_me
 from tidewake.sources.tables import read_table
 from tidewake.workspace import run_dir
 
-#: Parts of a new table; a table keeps the number it was made with.
-PARTS = 64
+#: Rows of a part, which one task writes. A table that outgrows its parts is laid out anew in more of them.
+PART_ROWS = 1_000_000
 
 
 def _commits(spark: SparkSession, path: str) -> list[dict]:
@@ -43,14 +43,15 @@ def merge_reports(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def _stored(spark: SparkSession, out: str, done: list[dict], schema: StructType, touched: set[int] | None = None) -> DataFrame:
     """Current rows, or those of some parts: the last version of each."""
-    versions = {part: r["version"] for r in done for part in r["parts"] if touched is None or part in touched}
+    current = [r for r in done if r["of"] == done[-1]["of"]]  # a new layout starts with every part
+    versions = {part: r["version"] for r in current for part in r["parts"] if touched is None or part in touched}
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*(f"{out}/versions/{v}/_part={p}" for p, v in sorted(versions.items()))).select(schema.fieldNames())
 
 
 def incremental_merge(
-    spark: SparkSession, reports: DataFrame, out: str, max_batches: int | None = None, parts: int = PARTS
+    spark: SparkSession, reports: DataFrame, out: str, max_batches: int | None = None, part_rows: int = PART_ROWS
 ) -> DataFrame:
     """Apply what is new in ``reports`` to the table under ``out``, day by day; return the table.
 
@@ -59,7 +60,6 @@ def incremental_merge(
     """
     commits = f"{out}/commits"
     done = _commits(spark, commits)
-    parts = done[0]["of"] if done else parts
     reports = require_columns(normalize_columns(reports)).withColumn("_day", utc_date(F.col("submitted_at")))
     schema = StructType([f for f in parse_measures(reports)[0].schema if f.name != "_day"])
     applied = {r["day"]: r["digest"] for r in done}
@@ -70,6 +70,9 @@ def incremental_merge(
         run = f"{out}/runs/{uuid.uuid4().hex}"
         parsed, quarantine = parse_measures(reports.where(F.col("_day").isin([day for day, _ in todo])))
         quarantine.write.parquet(f"{run}/quarantine")
+        rows = parsed.count() + _stored(spark, out, done, schema).count()
+        # Doubling keeps new layouts rare, and no layout ever comes back.
+        parts = max(1 << (rows // part_rows).bit_length(), done[-1]["of"] if done else 1)
         part = F.pmod(F.xxhash64("imo", "voyage_id"), F.lit(parts)).cast("int")
         keyed = parsed.where("imo is not null and voyage_id is not null").withColumn("_part", part)
         keyed.write.partitionBy("_day").parquet(f"{run}/staged")
@@ -78,9 +81,12 @@ def incremental_merge(
     for day, value in todo[:max_batches]:
         batch = staged.where(F.col("_day") == F.lit(day))
         touched = parts_of.get(day, [])
-        merged = merge_reports(_stored(spark, out, done, schema, set(touched)), batch.select(schema.fieldNames()))
+        anew = bool(done) and done[-1]["of"] != parts
+        merged = merge_reports(_stored(spark, out, done, schema, None if anew else set(touched)), batch.select(schema.fieldNames()))
         version = uuid.uuid4().hex
         merged.withColumn("_part", part).repartition("_part").write.partitionBy("_part").parquet(f"{out}/versions/{version}")
+        if anew:
+            touched = sorted(r["_part"] for r in spark.read.parquet(f"{out}/versions/{version}").select("_part").distinct().collect())
         record = {"seq": len(done), "day": day.isoformat(), "digest": value, "version": version, "of": parts, "parts": touched}
         write_text(spark, f"{commits}/{len(done):08d}", json.dumps(record))
         done.append(record)
