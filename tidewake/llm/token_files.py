@@ -15,18 +15,16 @@ file, and only files listed in the returned table count.
 
 from __future__ import annotations
 
-import os
 import re
 import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -36,8 +34,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tidewake.llm.byte_bpe import PATTERN, REMEMBERED_PIECES
+from tidewake.llm.byte_bpe import PATTERN
 from tidewake.llm.tasks import map_stream
+from tidewake.llm.word_bpe import byte_symbols
 
 IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 #: Gap in signed 64-bit ids that stands for a null document id.
@@ -53,38 +52,34 @@ FILES = T.StructType(
 )
 
 
-class LibraryEncoder(dict):
-    """The ``tokenizers`` library on the pieces of a text; as a dict it maps each piece seen so far to its ids.
+class LibraryEncoder:
+    """Ids as the ``tokenizers`` library gives them for a byte-level vocabulary in its JSON form.
 
-    A byte-level vocabulary encodes each piece by itself, so a piece needs the
-    library only once. Texts with special tokens in them are left to it whole.
+    ``tiktoken`` gives the same ids several times faster, but refuses very long
+    runs of white space; the library itself encodes those texts.
     """
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
         self.size = self.library.get_vocab_size()
-        self.split = regex.compile(PATTERN)
+        to_byte = {s: b for b, s in enumerate(byte_symbols())}
+        vocabulary = self.library.get_vocab(with_added_tokens=False).items()
+        ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in vocabulary if t not in special}
+        self.fast = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> np.ndarray:
-        if any(s in text for s in self.special):
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.int64)
-        pieces = self.split.findall(text)
-        distinct = set(pieces)
-        if len(self) + len(distinct) > REMEMBERED_PIECES:
-            self.clear()
-        new = list(distinct.difference(self))
-        self.update(zip(new, (e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        return np.array(list(chain.from_iterable(map(self.__getitem__, pieces))), np.int64)
 
 
 @lru_cache(maxsize=2)
 def library_encoder(path: str) -> LibraryEncoder:
     """The encoder of one vocabulary file, loaded once in each Python worker."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
     return LibraryEncoder(path)
 
 
