@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tidewake.llm import mixing
-from tidewake.llm.mixing import document_rates, resampled
+from tidewake.llm.mixing import document_rates, fit_mix, resampled
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +65,35 @@ def test_unknown_domain_and_empty_tables(spark, corpus):
     assert document_rates(docs.limit(0), labels)[0].collect() == []
     known, mix = document_rates(docs, labels.limit(0))
     assert mix.names == ["all"] and {round(r["rate"], 9) for r in known.collect()} == {1.0}
+
+
+def closest_rates(tokens, members, wanted):
+    """Plain projected gradient on the squared gap, many small steps."""
+    weights = tokens[:, None] * members / tokens.sum()
+    rates, ahead, t = np.ones(len(tokens)), np.ones(len(tokens)), 1.0
+    length = 1 / np.linalg.norm(weights, 2) ** 2
+    for _ in range(100_000):
+        moved = np.maximum(0, ahead - length * weights @ (weights.T @ ahead - wanted))
+        t, before = (1 + (1 + 4 * t * t) ** 0.5) / 2, t
+        ahead, rates = moved + (before - 1) / t * (moved - rates), moved
+    return weights.T @ rates
+
+
+@pytest.mark.parametrize("targets", [{"a": 0.8, "b": 0.2}, {"a": 0.05, "b": 0.95}, {"a": 1.0}, {"a": 0.3, "b": 0.3, "c": 0.4}, {"c": 1.0}])
+def test_closest_mix_where_domains_overlap(spark, targets):
+    rng = np.random.default_rng(4)
+    members = rng.dirichlet([3.0, 3.0, 0.5], 300)
+    tokens = rng.integers(1, 500, 300)
+    known = spark.createDataFrame([(int(n), m.tolist()) for n, m in zip(tokens, members, strict=True)], "n_tokens int, domains array<double>").coalesce(2)
+    mix = fit_mix(known, ["a", "b", "c"], targets)
+    wanted = np.array([targets.get(d, 0.0) for d in "abc"])
+    got = np.array(known.agg(*(mixing.F.sum(mixing.F.col("n_tokens") * mix.rate() * mixing.F.col("domains")[k]) for k in range(3))).first()) / tokens.sum()
+    assert mix.gap == pytest.approx((got - wanted).tolist(), abs=1e-6)
+    best = closest_rates(tokens, members, wanted)
+    assert np.linalg.norm(got - wanted) <= np.linalg.norm(best - wanted) + 5e-4
+    assert got == pytest.approx(best, abs=1e-3)
+
+
+def test_repeating_copes_with_targets_out_of_reach(corpus):
+    known, mix = document_rates(*corpus, {"de": 1.0}, keep=("doc_id", "text"))
+    assert resampled(known, mix).select("doc_id").distinct().count() == 403
