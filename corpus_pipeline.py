@@ -28,11 +28,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
     Different texts of one id are documents of their own.
     """
-    known = docs.where("doc_id is not null").select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row"))
+    # A second hash tells apart the few rows of a very large table that share the first.
+    rows = [F.xxhash64("doc_id", "text").alias("row"), F.xxhash64(F.lit(1), "doc_id", "text").alias("check")]
+    known = docs.where("doc_id is not null").select(*COLUMNS, *rows)
     groups = simhash.near_duplicates(known.select(F.col("row").alias("doc_id"), "text"), shingle=4, bits=4)
     named = groups.select(F.col("doc_id").alias("row"), "component_id").join(known.select("row", "doc_id").distinct(), "row")
     first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
-    kept = known.join(first, "row", "left_semi").dropDuplicates(["row"])
+    kept = known.join(first, "row", "left_semi").dropDuplicates(["row", "check"])
     return kept.select(*COLUMNS).union(docs.where("doc_id is null").select(*COLUMNS))
 
 
