@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidewake.operators import ingest
 from tidewake.operators.rollup import voyage_day_rollup
-from tidewake.streaming.jobs import stream_voyage_day_rollup_into
+from tidewake.streaming.jobs import ingest_encrypted_events_into, stream_voyage_day_rollup_into
 from tidewake.streaming.reports import _commits, incremental_merge
 from tidewake.sources import tables as readers
 from tidewake.sources.reports import latest_reports, normalize_columns, parse_measures
@@ -137,3 +137,20 @@ def test_audit_after_a_stop_hashes_what_was_stored(spark, scratch):
     stored = spark.read.parquet(store)
     assert stored.count() == spark.read.parquet(audit).count() == 6
     assert ingest.reconcile(stored, spark.read.parquet(audit)).count() == 0
+
+
+def test_ingestion_over_several_batches_and_restarts(spark, tiny, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "run")
+    _split_by_arrival(spark, tiny, "ingest_events", tables)
+    keys = ingest.create_key_table(spark, os.path.join(scratch, "keys"))
+    first = _rows(ingest_encrypted_events_into(spark, tables, out, keys))
+    assert _rows(ingest_encrypted_events_into(spark, tables, out, keys)) == first
+    # Redelivered events and one new event, made up for the test, arrive after the restart.
+    events = spark.read.parquet(f"{tables}/ingest_events.parquet")
+    new = spark.createDataFrame([("made-up-request", None, "{}")], events.schema.simpleString()[7:-1].replace(":", " ")).withColumn("received_at", F.lit("2030-01-01").cast("timestamp"))
+    events.limit(50).union(new.select(events.columns)).coalesce(1).write.mode("append").parquet(f"{tables}/ingest_events.parquet")
+    after = ingest_encrypted_events_into(spark, tables, out, keys)
+    assert after.count() == len(first) + 1 == after.select("request_id").distinct().count()
+    assert after.count() == events.select("request_id").distinct().count() + 1
+    store = spark.read.parquet(f"{out}/store")
+    assert store.count() == after.count()
