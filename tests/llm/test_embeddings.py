@@ -1,8 +1,9 @@
 """Links and nearest neighbours of vectors against exact computation."""
 
 import numpy as np
+import pyarrow as pa
 
-from tidewake.llm.embedding_links import link_vectors
+from tidewake.llm.embedding_links import SURE, Codes, encode, link_vectors
 from tidewake.llm.neighbours import nearest
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -48,6 +49,21 @@ def test_few_links_are_missed_in_many_dimensions(spark):
     assert link_vectors(spark.createDataFrame(rows, SCHEMA)).where("n_links = 0").count() <= 2 * 8
 
 
+def test_codes_estimate_inner_products_without_bias_and_within_bounds():
+    rng = np.random.default_rng(5)
+    for dim in (1, 24, 64, 200):
+        a, b = rng.standard_normal((2, 4000, dim))
+        b = a + rng.uniform(0, 2, 4000)[:, None] * b
+        a, b = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (a, b))
+        codes = Codes(pa.chunked_array([encode(a), encode(b)]))
+        i, j = np.arange(4000), np.arange(4000, 8000)
+        product, bound = (a * b).sum(axis=1), codes.at_most(i, j)
+        assert (bound >= product - 1e-9).mean() > 0.999
+        if dim > 1:
+            margin = SURE * np.sqrt(codes.spread[j] + codes.step[i] ** 2 / 4) / codes.factor[j]
+            assert abs((bound - margin - product).mean()) < 0.01
+
+
 def exact(x, ids, q, k):
     d = np.sqrt(((x.astype(np.float64) - x[q].astype(np.float64)) ** 2).sum(axis=1))
     return [(int(ids[i]), d[i]) for i in np.lexsort((ids, d)) if i != q][:k]

@@ -1,11 +1,13 @@
 """Near-duplicate embeddings within a label.
 
 Vectors that may be close meet in the buckets of several hash tables: a table
-applies two random rotations and takes the largest coordinate of each. In a
-bucket, a vector's binary code (the signs after one more random rotation) and
-its stored correction factor give an unbiased estimate of every inner product
-together with its confidence bound; only pairs whose bound reaches the threshold
-are computed exactly, and only exact values make links.
+applies two random rotations and takes the largest coordinate of each. Only
+codes go to the buckets: the signs of a vector after one more random rotation,
+its coordinates there in four bits each, and correction factors. Counting common
+bits gives an unbiased estimate of every inner product together with its
+confidence bound. Vectors whose bound reaches the threshold with any other of
+their bucket are fetched, such pairs are computed exactly, and only exact values
+make links.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ MISS = 0.001
 SURE = 4.0
 #: Rows of one bucket that are compared in one piece.
 PIECE = 2048
+#: Bits of a coordinate in a code, and numbers stored after the bits.
+PLANES, FACTORS = 4, 5
 
 
 def table_count(dim: int, threshold: float) -> int:
@@ -61,18 +65,45 @@ def bucket_keys(units: np.ndarray, tables: int) -> np.ndarray:
     return keys
 
 
+def encode(units: np.ndarray) -> pa.Array:
+    """One binary code for each unit vector: sign bits, four planes of coordinate bits, then factors."""
+    n, dim = units.shape
+    turned = units @ rotations(dim, 1, 11)[0]
+    signs = turned > 0
+    low = turned.min(axis=1, initial=0)
+    step = np.maximum(turned.max(axis=1, initial=0) - low, 1e-300) / 15
+    # One random shift for each coordinate keeps rounding free of bias.
+    levels = np.clip((turned - low[:, None]) / step[:, None] + np.random.default_rng(13).random(dim), 0, 15).astype(np.uint8)
+    bits = np.zeros((n, 1 + PLANES, -(-dim // 64) * 64), bool)
+    bits[:, 0, :dim] = signs
+    for plane in range(PLANES):
+        bits[:, 1 + plane, :dim] = levels >> plane & 1
+    factors = np.stack([np.abs(turned).sum(axis=1) / np.sqrt(dim), low, step, levels.sum(axis=1), np.full(n, dim)], axis=1)
+    lines = np.concatenate([np.packbits(bits, axis=2).reshape(n, -1), factors.view(np.uint8).reshape(n, -1)], axis=1)
+    return pa.array([line.tobytes() for line in lines], pa.binary())
+
+
 class Codes:
-    """Binary codes of unit vectors with the factors that make their estimates unbiased."""
+    """Codes made by ``encode``, compared by counting bits."""
 
-    def __init__(self, units: np.ndarray) -> None:
-        self.turned = units @ rotations(units.shape[1], 1, 11)[0]
-        self.signs = np.where(self.turned > 0, 1.0, -1.0) / np.sqrt(units.shape[1])
-        self.factor = (self.turned * self.signs).sum(axis=1)
-        self.error = SURE * np.sqrt(np.maximum(0, 1 - self.factor**2)) / self.factor / np.sqrt(max(1, units.shape[1] - 1))
+    def __init__(self, codes: pa.ChunkedArray) -> None:
+        lines = np.frombuffer(b"".join(codes.to_pylist()), np.uint64).reshape(len(codes), -1)
+        words = lines[:, :-FACTORS].reshape(len(codes), 1 + PLANES, -1)
+        self.signs, self.planes = words[:, 0], words[:, 1:]
+        self.factor, self.low, self.step, self.levels, dim = np.ascontiguousarray(lines[:, -FACTORS:]).view(np.float64).T
+        self.dim = dim[0]
+        self.ones = np.bitwise_count(self.signs).sum(axis=1, dtype=np.int64)
+        self.spread = np.maximum(0, 1 - self.factor**2) / max(1, self.dim - 1)
 
     def at_most(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """Upper confidence bounds of the inner products of rows i and j."""
-        return np.einsum("nd,nd->n", self.turned[i], self.signs[j]) / self.factor[j] + self.error[j]
+        signs, common = self.signs[j], np.zeros(len(i))
+        for plane in range(PLANES):
+            common += np.bitwise_count(self.planes[i, plane] & signs).sum(axis=1, dtype=np.int64) * float(1 << plane)
+        product = self.low[i] * (2 * self.ones[j] - self.dim) + self.step[i] * (2 * common - self.levels[i])
+        # Rounding adds at most a quarter of a squared step to the variance.
+        error = SURE * np.sqrt(self.spread[j] + self.step[i] ** 2 / 4)
+        return (product / np.sqrt(self.dim) + error) / self.factor[j]
 
 
 def link_vectors(rows: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -136,14 +167,30 @@ def _links(distinct: DataFrame, threshold: float) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
         .select("id", "table", "own", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), (F.col("own") == F.col("other")).alias("alone"))
     )
-    ready = pieces.join(distinct.select("id", "label", "copies", "embedding"), "id").repartition("meeting").sortWithinPartitions("meeting")
+    coded = T.StructType([T.StructField("id", long), T.StructField("code", T.BinaryType())])
+    codes = cut_lineage(map_batches(distinct.select("id", "embedding"), coded, lambda b: {"id": b.column(0), "code": encode(unit(matrix(b.column(1))))}))
+    sent = pieces.join(codes, "id").repartition("meeting").sortWithinPartitions("meeting")
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
+        for table in whole_runs(batches, "meeting"):
+            own, alone, codes = table["own"].to_numpy(), table["alone"].to_numpy(), Codes(table["code"])
+            close = np.zeros(len(own), bool)
+            for i, j in pairs_in_runs(table["meeting"].to_numpy(), most=1 << 17):
+                near = (alone[i] | (own[i] != own[j])) & (codes.at_most(i, j) >= threshold)
+                close[i[near]] = close[j[near]] = True
+            if close.any():
+                table = table.filter(pa.array(close)).combine_chunks()
+                yield {c: table[c].chunk(0) for c in table.column_names}
+
+    close = map_stream(sent, sent.schema, estimate)
+    ready = close.join(distinct.select("id", "label", "copies", "embedding"), "id").repartition("meeting").sortWithinPartitions("meeting")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
         for table in whole_runs(batches, "meeting"):
             ids, own, copies, which, alone = (table[c].to_numpy() for c in ("id", "own", "copies", "table", "alone"))
             labels = np.unique(table["label"].to_numpy(), return_inverse=True)[1]
             units = unit(matrix(table["embedding"]))
-            codes, keys = Codes(units), bucket_keys(units, tables)
+            codes, keys = Codes(table["code"]), bucket_keys(units, tables)
             counts, left, right = np.zeros(len(ids)), [], []
             for i, j in pairs_in_runs(table["meeting"].to_numpy(), most=1 << 17):
                 fit = (labels[i] == labels[j]) & (alone[i] | (own[i] != own[j]))
