@@ -75,3 +75,14 @@ def test_products_beyond_64_bits(spark):
 
 def test_no_rows(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_stored_rows_are_short_and_cut_no_phrase():
+    rng = np.random.default_rng(3)
+    for kind in (np.int32, np.int64):
+        ids = rng.integers(-1, 9, 300_000).astype(kind)
+        ids[-1] = -1
+        rows = collocations._rows_of_ids(ids)
+        assert b"".join(rows.to_pylist()) == ids.tobytes()
+        words = [np.frombuffer(row, kind) for row in rows.to_pylist()]
+        assert all(w[-1] == -1 for w in words) and max(map(len, words)) < 2 * collocations.ROW + 100

@@ -38,7 +38,11 @@ SIDE = 1 << 10
 #: From this many pairs on, a tile is counted densely.
 DENSE = SIDE * SIDE // 16
 #: Words whose pairs one task counts together.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 19
+#: Words in a row of stored sequences. Tasks get thousands of rows at a time, so rows are short.
+ROW = 1 << 7
+#: Counts that a task hands over at a time.
+COUNTS = 1 << 16
 #: Bits (as a power of two) of the filter for items without a number.
 FILTER = 26
 #: Keys of items without a number have this bit set.
@@ -174,6 +178,21 @@ def _with_keys(words: DataFrame) -> DataFrame:
     return map_batches(words, T.StructType.fromDDL("lang string, phrase string, f long, key long"), work)
 
 
+def _rows_of_ids(ids: np.ndarray) -> pa.Array:
+    """Cut a sequence that ends with -1 into binary rows of about ``ROW`` ids that end with -1 too, so no phrase is cut."""
+    ends = np.flatnonzero(ids == -1) + 1
+    cuts = np.unique(ends[np.searchsorted(ends, np.append(np.arange(ROW, len(ids), ROW), len(ids)))])
+    offsets = (np.append(0, cuts) * ids.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
+def _ids_of_rows(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Sequences in a batch (wide, ids) of such rows, joined."""
+    for wide, kind in ((False, np.int32), (True, np.int64)):
+        joined = b"".join(batch.column(1).filter(pc.equal(batch.column(0), wide)).to_pylist())
+        yield np.frombuffer(joined, kind).astype(np.int64)
+
+
 def encode(docs: DataFrame, numbering: Broadcast[Numbering]) -> DataFrame:
     """Texts as sequences of word ids; -1 stands for one or more rare words or ends of pieces."""
 
@@ -185,7 +204,8 @@ def encode(docs: DataFrame, numbering: Broadcast[Numbering]) -> DataFrame:
         ids = np.concatenate(parts)
         ids = ids[np.append(True, (ids[1:] >= 0) | (ids[:-1] >= 0))]
         wide = bool(ids.max() >= 1 << 31)
-        return {"wide": [wide], "ids": [ids.astype(np.int64 if wide else np.int32).tobytes()]}
+        rows = _rows_of_ids(ids.astype(np.int64 if wide else np.int32))
+        return {"wide": pa.repeat(wide, len(rows)), "ids": rows}
 
     return map_batches(docs, T.StructType.fromDDL("wide boolean, ids binary"), work)
 
@@ -234,31 +254,34 @@ def count_pairs(sequences: DataFrame, numberings: list[Broadcast[Numbering]], ra
     """Count neighbouring phrases; ``numberings`` lead from words to the phrases that are paired."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
-        def counted(held: list[np.ndarray]) -> dict[str, object]:
+        def counted(held: list[np.ndarray]) -> Iterator[dict[str, object]]:
             sequence = np.concatenate(held)
             for numbering in numberings:
                 sequence = numbering.value.follow(sequence)
             known = (sequence[:-1] >= 0) & (sequence[1:] >= 0)
             left, right, n = count_tiles(sequence[:-1][known], sequence[1:][known], ranked)
-            # A cell of the table names its pair, which need not be sent beside it.
-            cell = pa.array((left < ranked) & (right < ranked))
-            return {
-                "key": _pair_keys(left, right, ranked),
-                "left": pc.if_else(cell, None, pa.array(left)),
-                "right": pc.if_else(cell, None, pa.array(right)),
-                "f": n,
-            }
+            for start in range(0, len(n), COUNTS):
+                part = slice(start, start + COUNTS)
+                a, b = left[part], right[part]
+                # A cell of the table names its pair, which need not be sent beside it.
+                cell = pa.array((a < ranked) & (b < ranked))
+                yield {
+                    "key": _pair_keys(a, b, ranked),
+                    "left": pc.if_else(cell, None, pa.array(a)),
+                    "right": pc.if_else(cell, None, pa.array(b)),
+                    "f": n[part],
+                }
 
         held, size = [], 0
         for batch in batches:
-            for wide, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held += [np.frombuffer(ids, np.int64 if wide else np.int32).astype(np.int64), np.array([-1])]
-                size += len(held[-2])
+            for start in range(0, batch.num_rows, TOGETHER // ROW // 4):
+                held += _ids_of_rows(batch.slice(start, TOGETHER // ROW // 4))
+                size += len(held[-2]) + len(held[-1])
                 if size >= TOGETHER:
-                    yield counted(held)
+                    yield from counted(held)
                     held, size = [], 0
         if held:
-            yield counted(held)
+            yield from counted(held)
 
     pairs = map_stream(sequences, T.StructType.fromDDL("key long, left long, right long, f long"), work)
     return pairs.groupBy("key", "left", "right").agg(F.sum("f").alias("f")).withColumns(
