@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidewake.operators import ingest
 from tidewake.operators.rollup import voyage_day_rollup
 from tidewake.streaming.jobs import ingest_encrypted_events_into, stream_voyage_day_rollup_into
-from tidewake.streaming.reports import _commits, incremental_merge
+from tidewake.streaming.reports import _commits, incremental_merge, merge_reports
 from tidewake.sources import tables as readers
 from tidewake.sources.reports import latest_reports, normalize_columns, parse_measures
 
@@ -154,3 +154,11 @@ def test_ingestion_over_several_batches_and_restarts(spark, tiny, scratch):
     assert after.count() == events.select("request_id").distinct().count() + 1
     store = spark.read.parquet(f"{out}/store")
     assert store.count() == after.count()
+
+
+def test_a_merge_shuffles_its_rows_once(spark, tiny):
+    reports = parse_measures(spark.read.parquet(f"{tiny}/mrv_reports.parquet"))[0]
+    part = F.pmod(F.xxhash64("imo", "voyage_id"), F.lit(8)).cast("int")
+    merged = merge_reports(reports, reports, part, 8)
+    assert _rows(merged.drop("_part")) == _rows(latest_reports(reports))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,7 @@ from tidewake.sources.tables import read_table
 from tidewake.workspace import run_dir
 
 #: Rows of a part, which one task writes. A table that outgrows its parts is laid out anew in more of them.
-PART_ROWS = 1_000_000
+PART_ROWS = 1 << 16
 
 
 def _commits(spark: SparkSession, path: str) -> list[dict]:
@@ -35,10 +35,13 @@ def _commits(spark: SparkSession, path: str) -> list[dict]:
     return sorted((json.loads(line) for line in read_texts(spark, path)), key=lambda r: r["seq"])
 
 
-def merge_reports(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert parsed report rows: per (imo, voyage_id) keep the greatest (submitted_at, report_id)."""
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_reports(rows)
+def merge_reports(current: DataFrame, batch: DataFrame, part: Column, parts: int) -> DataFrame:
+    """Upsert parsed report rows: per (imo, voyage_id) keep the greatest (submitted_at, report_id).
+
+    Rows are shuffled once, by their part ``_part``; each part is merged in one task, ready to be written.
+    """
+    rows = current.unionByName(batch).withColumn("_part", part)
+    return latest_reports(rows.repartition(parts, "_part"), "_part")
 
 
 def _stored(spark: SparkSession, out: str, done: list[dict], schema: StructType, touched: set[int] | None = None) -> DataFrame:
@@ -82,9 +85,9 @@ def incremental_merge(
         batch = staged.where(F.col("_day") == F.lit(day))
         touched = parts_of.get(day, [])
         anew = bool(done) and done[-1]["of"] != parts
-        merged = merge_reports(_stored(spark, out, done, schema, None if anew else set(touched)), batch.select(schema.fieldNames()))
+        merged = merge_reports(_stored(spark, out, done, schema, None if anew else set(touched)), batch.select(schema.fieldNames()), part, parts)
         version = uuid.uuid4().hex
-        merged.withColumn("_part", part).repartition("_part").write.partitionBy("_part").parquet(f"{out}/versions/{version}")
+        merged.write.partitionBy("_part").parquet(f"{out}/versions/{version}")
         if anew:
             touched = sorted(r["_part"] for r in spark.read.parquet(f"{out}/versions/{version}").select("_part").distinct().collect())
         record = {"seq": len(done), "day": day.isoformat(), "digest": value, "version": version, "of": parts, "parts": touched}
